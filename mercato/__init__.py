@@ -10,3 +10,11 @@ Every operator is a function from DataFrames to DataFrames.  Jobs that take
 """
 
 __all__ = ["session"]
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few steps that run in Python workers (ordered folds) are shipped with
+# each task, so executors need no separate install of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

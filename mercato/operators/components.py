@@ -1,0 +1,33 @@
+"""Connected groups of requests that share a resource.
+
+Requests are linked when they touch the same resource (a contended product,
+an idempotency key).  Groups are found by alternating min-label propagation
+between requests and resources: each round is two grouped minimums, and
+rounds stop when no label changes.  Every round is checkpointed to the
+shared checkpoint folder, so lineage stays short and a lost executor only
+recomputes the current round.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mercato.session import checkpoint_root
+
+
+def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``edges`` (request_seq, resource) -> (request_seq, group), group = smallest resource reachable."""
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("request_seq", F.col("resource").cast("string")).distinct().checkpoint(eager=True)
+    labels = edges.groupBy("request_seq").agg(F.min("resource").alias("group")).checkpoint(eager=True)
+    for _ in range(max_rounds):
+        by_resource = edges.join(labels, "request_seq").groupBy("resource").agg(F.min("group").alias("group"))
+        new = (edges.join(by_resource, "resource").groupBy("request_seq").agg(F.min("group").alias("group"))
+               .checkpoint(eager=True))
+        changed = new.join(labels.withColumnRenamed("group", "_old"), "request_seq").filter(
+            F.col("group") != F.col("_old")).limit(1).count()
+        labels = new
+        if changed == 0:
+            return labels
+    raise RuntimeError(f"request groups did not settle within {max_rounds} rounds")
