@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import analytics, orders
+from mercato.operators import analytics, approx, finance, orders
 from mercato.sources.tables import Tables
 
 AS_OF = dt.datetime(2027, 1, 1)
@@ -124,3 +124,38 @@ def daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Daily sales per tenant over the reporting range."""
     t = Tables(spark, root)
     return analytics.daily_sales(t.sales_order, t.order_item, REPORT_FROM, REPORT_TO)
+
+
+def monthly_collections(spark: SparkSession, root: str) -> DataFrame:
+    """Net revenue against collections per tenant and month."""
+    t = Tables(spark, root)
+    return finance.monthly_collections(t.sales_order, t.order_item, t.payment)
+
+
+def payment_exceptions(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose payments disagree with status or amount."""
+    t = Tables(spark, root)
+    return finance.payment_exceptions(t.sales_order, t.order_item, t.payment)
+
+
+def price_realization(spark: SparkSession, root: str) -> DataFrame:
+    """Sale against list revenue per product and month."""
+    t = Tables(spark, root)
+    return finance.price_realization(t.sales_order, t.order_item, t.product_price_history)
+
+
+def outbox_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Outbox state per tenant and event type."""
+    return finance.outbox_backlog(Tables(spark, root).outbox_event)
+
+
+def approx_daily_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers per day and tenant."""
+    t = Tables(spark, root)
+    return approx.approx_daily_customers(t.sales_order, t.order_item)
+
+
+def approx_customer_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate customer revenue quantiles per tenant."""
+    t = Tables(spark, root)
+    return approx.approx_customer_revenue_quantiles(t.sales_order, t.order_item, t.shopper)

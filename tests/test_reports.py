@@ -39,3 +39,28 @@ def test_report_matches_sql(spark, name, folder):
     result = getattr(reports, name)(spark, root)
     expected = duck_connection(root).sql(reference_sql(name))
     assert assert_same_rows(result, expected, REPORTS[name]) > 0
+
+
+MORE = {
+    ("reports", "monthly_collections"): ["tenant_id", "month_start"],
+    ("reports", "payment_exceptions"): ["order_id", "issue"],
+    ("reports", "price_realization"): ["product_id", "month_start"],
+    ("reports", "outbox_backlog"): ["tenant_id", "event_type"],
+    ("governance", "price_as_of"): ["order_item_id"],
+    ("governance", "tenant_scope"): ["order_id"],
+    ("governance", "tenant_write_guard"): ["customer_id"],
+    ("governance", "backfill_tenant"): ["order_id"],
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("module,name", sorted(MORE))
+def test_more_jobs_match_sql(spark, module, name, folder):
+    import importlib
+
+    from tests.conftest import data_dir
+
+    root = data_dir(folder)
+    job = getattr(importlib.import_module(f"mercato.plans.{module}"), name)
+    expected = duck_connection(root).sql(reference_sql(name))
+    assert_same_rows(job(spark, root), expected, MORE[(module, name)])
