@@ -8,10 +8,12 @@ aggregation, which keeps a hot order or product from overloading one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import MONEY, is_recognized, line_total, tenant_or_default
+from mercato.functions.columns import MONEY, RECOGNIZED_STATUSES, is_recognized, line_total, tenant_or_default
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
@@ -34,21 +36,24 @@ def lines_per_order(items: DataFrame) -> DataFrame:
     )
 
 
-def recognized_orders(orders: DataFrame) -> DataFrame:
-    """Orders whose revenue counts (PAID or SHIPPED), tenant filled in."""
-    return orders.filter(is_recognized("status")).select(
+def recognized_orders(orders: DataFrame, statuses: Sequence[str] | None = RECOGNIZED_STATUSES) -> DataFrame:
+    """Orders whose revenue counts (PAID or SHIPPED by default; ``None`` keeps
+    every status), tenant filled in."""
+    chosen = orders if statuses is None else orders.filter(F.col("status").isin(*statuses))
+    return chosen.select(
         "order_id", "customer_id", tenant_or_default("tenant_id").alias("tenant_id"),
         "order_date", "status", "discount_amount")
 
 
-def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+def order_totals(orders: DataFrame, items: DataFrame,
+                 statuses: Sequence[str] | None = RECOGNIZED_STATUSES) -> DataFrame:
     """Gross, discount, net, units and line count per recognized order with lines.
 
     Net is gross minus the order-level discount, taken once per order; it
     may be negative when the discount exceeds the gross.
     """
     per_order = lines_per_order(items)
-    return recognized_orders(orders).join(per_order, "order_id", "inner").select(
+    return recognized_orders(orders, statuses).join(per_order, "order_id", "inner").select(
         "order_id", "customer_id", "tenant_id", "order_date",
         F.col("gross").cast(MONEY).alias("gross"),
         F.col("discount_amount").cast(MONEY).alias("discount_amount"),
