@@ -87,3 +87,27 @@ def replace_date_range(
     empty = spark.createDataFrame([], StructType(data_columns))
     for values in emptied:
         empty.write.mode("overwrite").parquet(_partition_dir(path, cols, values))
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], touched: DataFrame) -> None:
+    """Rewrite the ``touched`` partitions (a DataFrame of partition values) from ``rows``.
+
+    Touched partitions that receive rows are overwritten; touched partitions
+    that exist but receive none are overwritten with an empty file.  Other
+    partitions are left alone.  The touched set comes from one micro-batch,
+    so collecting its emptied partitions is bounded by that batch.
+    """
+    spark = rows.sparkSession
+    cols = list(partition_by)
+    emptied: list[tuple] = []
+    if _table_exists(spark, path):
+        existing = spark.read.parquet(path).select(*cols).distinct().join(F.broadcast(touched.select(*cols)), cols,
+                                                                           "left_semi")
+        emptied = [tuple(r) for r in existing.join(rows.select(*cols).distinct(), cols, "left_anti").collect()]
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*cols).parquet(path))
+    from pyspark.sql.types import StructType
+
+    empty = spark.createDataFrame([], StructType([f for f in rows.schema.fields if f.name not in cols]))
+    for values in emptied:
+        empty.write.mode("overwrite").parquet(_partition_dir(path, cols, values))
