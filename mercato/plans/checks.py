@@ -103,3 +103,21 @@ def quality_report(spark: SparkSession, root: str, out_path: str | None = None)
     path = out_path or work_path(spark, "quality_report")
     quality.quality_report(raw_tables(spark, root)).coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def reconcile_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose stock change in a creation-and-cancellation run differs from the
+    run's net movements (none when the run is consistent)."""
+    from mercato.operators import lifecycle
+
+    t = Tables(spark, root)
+    created = lifecycle.create_orders(t.order_command, t.shopper, t.product, t.sales_order, t.order_item,
+                                      t.stock_movement)
+    created.decisions = created.decisions.checkpoint(eager=True)
+    after_create = created.products.checkpoint(eager=True)
+    # Cancellation numbers its movements above every movement so far, the
+    # run's own creations included.
+    cancelled = lifecycle.cancel_orders(t.order_command, t.sales_order, t.order_item, after_create,
+                                        t.stock_movement.unionByName(created.movements))
+    run_movements = created.movements.unionByName(cancelled.movements)
+    return quality.reconcile_stock(t.product, cancelled.products, run_movements)

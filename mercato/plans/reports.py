@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import analytics, approx, finance, orders
+from mercato.operators import analytics, approx, finance, forecast, orders
 from mercato.sources.tables import Tables
 
 AS_OF = dt.datetime(2027, 1, 1)
@@ -159,3 +159,9 @@ def approx_customer_revenue_quantiles(spark: SparkSession, root: str) -> DataFra
     """Approximate customer revenue quantiles per tenant."""
     t = Tables(spark, root)
     return approx.approx_customer_revenue_quantiles(t.sales_order, t.order_item, t.shopper)
+
+
+def forecast_product_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Learned daily demand per product and the stock cover it implies."""
+    t = Tables(spark, root)
+    return forecast.forecast_product_demand(t.product, t.stock_movement, AS_OF)
