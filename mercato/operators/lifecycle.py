@@ -387,7 +387,9 @@ def create_orders(commands: DataFrame, customers: DataFrame, products: DataFrame
     (any tenant); 50002 no lines; 50003 negative discount; 50004 product
     missing or short of the stock left by earlier created requests.
     """
-    requests = _facts(requests_of(commands, "CREATE"), customers, products, same_tenant=False)
+    # The request facts feed contention, grouping, the fold, the direct path
+    # and the effects: materialize them once, cutting their lineage.
+    requests = _facts(requests_of(commands, "CREATE"), customers, products, same_tenant=False).checkpoint(eager=True)
     pre_error = (
         F.when(F.col("_invalid_lines"), "INVALID_LINES")
         .when(~F.col("_customer_ok"), "50001")
@@ -415,7 +417,7 @@ def create_orders_idempotent(commands: DataFrame, customers: DataFrame, products
     ``ttl_hours``; a rejected one stores nothing and takes no stock.
     """
     requests = _facts(requests_of(commands, "CREATE"), customers, products, same_tenant=True)
-    requests = requests.join(latest_key_records(keys), ["tenant_id", "idempotency_key"], "left")
+    requests = requests.join(latest_key_records(keys), ["tenant_id", "idempotency_key"], "left").checkpoint(eager=True)
     pre_error = F.when(F.col("_invalid_lines"), "INVALID_LINES")
     mid_error = (
         F.when(~F.col("_customer_ok"), "52002")
@@ -445,7 +447,8 @@ def reserve_stock(commands: DataFrame, customers: DataFrame, products: DataFrame
     request without a validation error, and the stock left per product.
     """
     validated = validate_order_requests(commands, customers, products).filter(F.col("error_code").isNull())
-    requests = requests_of(commands, "CREATE").join(validated.select("request_seq"), "request_seq", "left_semi")
+    requests = requests_of(commands, "CREATE").join(validated.select("request_seq"), "request_seq", "left_semi") \
+        .checkpoint(eager=True)
     decisions = _decide_creation(requests, products, F.lit(None).cast("string"), F.lit(None).cast("string"),
                                  F.lit(False), keyed=False, stock_error="SHORT", ttl_hours=KEY_TTL_HOURS,
                                  entangled=None)

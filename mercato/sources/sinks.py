@@ -37,17 +37,72 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _fs(spark, path)
     return fs.exists(jpath)
 
 
 def _partition_dir(path: str, columns: Sequence[str], values: Sequence[object]) -> str:
-    parts = "/".join(f"{c}={v.isoformat() if isinstance(v, dt.date) else v}" for c, v in zip(columns, values))
+    parts = "/".join(f"{c}={_as_text(v)}" for c, v in zip(columns, values))
     return f"{path.rstrip('/')}/{parts}"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def _list_partitions(spark: SparkSession, path: str, columns: Sequence[str], keep) -> list[tuple[str, ...]]:
+    """Partition values present under ``path`` (as text), descending only into
+    directories whose value prefix satisfies ``keep(values_so_far)``."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    found: list[tuple[str, ...]] = []
+
+    def walk(jpath, depth: int, values: tuple[str, ...]) -> None:
+        if depth == len(columns):
+            found.append(values)
+            return
+        prefix = f"{columns[depth]}="
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix):
+                value = values + (name[len(prefix):],)
+                if keep(value):
+                    walk(status.getPath(), depth + 1, value)
+
+    walk(root, 0, ())
+    return found
+
+
+def _as_text(value: object) -> str:
+    return value.isoformat() if isinstance(value, dt.date) else str(value)
+
+
+def _write_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
+    """Dynamic-overwrite the partitions present in ``rows``, one file per partition.
+
+    An explicit repartition by a hash of the partition columns, with a fixed
+    count, spreads the partitions over tasks.  (A plain ``repartition(cols)``
+    matching the upstream aggregate would be removed, and adaptive execution
+    would then coalesce a small result into a single writing task.)
+    """
+    n = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = rows.repartition(n, F.xxhash64(*[F.col(c) for c in columns]))
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
+
+def _empty_partitions(rows: DataFrame, path: str, columns: Sequence[str], emptied: list[tuple[str, ...]]) -> None:
+    """Overwrite each emptied partition directory with an empty file of the table's schema."""
+    from pyspark.sql.types import StructType
+
+    spark = rows.sparkSession
+    empty = spark.createDataFrame([], StructType([f for f in rows.schema.fields if f.name not in columns]))
+    for values in emptied:
+        empty.write.mode("overwrite").parquet(_partition_dir(path, columns, values))
+
+
 def replace_date_range(
     rows: DataFrame,
     path: str,
@@ -64,29 +119,31 @@ def replace_date_range(
     partition overwrite); partitions of the range that no longer have rows
     are overwritten with an empty file, so they read as empty.  Partitions
     outside the range, or outside ``scope`` (e.g. ``{"tenant_id": 3}``), are
-    never touched.  A reversed range raises error 53001.
+    never touched.  A reversed range raises error 53001.  Only the
+    directories of the range are listed, never the whole table.
     """
     check_range(from_date, to_date)
     spark = rows.sparkSession
-    in_range = F.col(date_column).between(F.lit(from_date), F.lit(to_date))
-    scoped = in_range
+    cols = list(partition_by)
+    scoped = F.col(date_column).between(F.lit(from_date), F.lit(to_date))
+    wanted = {c: _as_text(v) for c, v in (scope or {}).items()}
     for c, v in (scope or {}).items():
         scoped = scoped & (F.col(c) == F.lit(v))
     new = rows.filter(scoped)
-    cols = list(partition_by)
-    emptied: list[tuple] = []
-    if _table_exists(spark, path):
-        # Partition values of a date range: bounded by days x tenants.
-        old = spark.read.parquet(path).filter(scoped).select(*cols).distinct()
-        emptied = [tuple(r) for r in old.join(new.select(*cols).distinct(), cols, "left_anti").collect()]
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).parquet(path))
-    data_columns = [f for f in rows.schema.fields if f.name not in cols]
-    from pyspark.sql.types import StructType
+    lo, hi = from_date.isoformat(), to_date.isoformat()
+    date_pos = cols.index(date_column)
 
-    empty = spark.createDataFrame([], StructType(data_columns))
-    for values in emptied:
-        empty.write.mode("overwrite").parquet(_partition_dir(path, cols, values))
+    def keep(values: tuple[str, ...]) -> bool:
+        i = len(values) - 1
+        if i == date_pos and not lo <= values[i] <= hi:
+            return False
+        return cols[i] not in wanted or values[i] == wanted[cols[i]]
+
+    existing = set(_list_partitions(spark, path, cols, keep))
+    # Partition values of the new rows: bounded by days x tenants of the range.
+    written = {tuple(_as_text(v) for v in r) for r in new.select(*cols).distinct().collect()}
+    _write_partitions(new, path, cols)
+    _empty_partitions(rows, path, cols, sorted(existing - written))
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], touched: DataFrame) -> None:
@@ -95,19 +152,15 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str],
     Touched partitions that receive rows are overwritten; touched partitions
     that exist but receive none are overwritten with an empty file.  Other
     partitions are left alone.  The touched set comes from one micro-batch,
-    so collecting its emptied partitions is bounded by that batch.
+    so collecting its partition values is bounded by that batch.
     """
     spark = rows.sparkSession
     cols = list(partition_by)
-    emptied: list[tuple] = []
-    if _table_exists(spark, path):
-        existing = spark.read.parquet(path).select(*cols).distinct().join(F.broadcast(touched.select(*cols)), cols,
-                                                                           "left_semi")
-        emptied = [tuple(r) for r in existing.join(rows.select(*cols).distinct(), cols, "left_anti").collect()]
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).parquet(path))
-    from pyspark.sql.types import StructType
-
-    empty = spark.createDataFrame([], StructType([f for f in rows.schema.fields if f.name not in cols]))
-    for values in emptied:
-        empty.write.mode("overwrite").parquet(_partition_dir(path, cols, values))
+    candidates = [tuple(_as_text(v) for v in r)
+                  for r in touched.select(*cols).distinct().join(rows.select(*cols).distinct(), cols, "left_anti")
+                  .collect()]
+    fs, _ = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    emptied = [v for v in candidates if fs.exists(jvm.org.apache.hadoop.fs.Path(_partition_dir(path, cols, v)))]
+    _write_partitions(rows, path, cols)
+    _empty_partitions(rows, path, cols, emptied)
