@@ -11,7 +11,7 @@ from mercato.operators.orders import distinct_lines, order_totals
 
 
 def derive_payments(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One settling payment per recognized order with lines, as the sample loader does.
+    """One settling payment per recognized order with lines (for loading demo or migrated data).
 
     Paid 30 minutes after the order for its net amount; CARD for even order
     ids, otherwise PIX; external reference ``PAY-<order id>``.

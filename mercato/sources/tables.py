@@ -19,7 +19,7 @@ def conform(df: DataFrame, name: str, as_of: dt.datetime | None = None) -> DataF
     """Cast to the declared types; fill columns the extract lacks with defaults.
 
     Only an *absent* column takes its default (or NULL when it has none); an
-    explicit NULL in a present column stays NULL, as in the source database.
+    explicit NULL in a present column stays NULL, as with a column default.
     """
     spec = TABLES[name]
     present = set(df.columns)
