@@ -26,7 +26,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -231,12 +231,14 @@ def _fold_input(requests: DataFrame, products: DataFrame, pre_error: Column, mid
 
 def latest_key_records(keys: DataFrame) -> DataFrame:
     """The stored record with the latest created_at per (tenant, key)."""
-    w = Window.partitionBy("tenant_id", "idempotency_key").orderBy(
-        F.col("created_at").desc(), F.col("expires_at").desc(), F.col("resource_id").desc_nulls_last())
-    return keys.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(
-        "tenant_id", "idempotency_key", F.col("created_at").alias("_t_created"),
-        F.col("expires_at").alias("_t_expires"), F.col("request_hash").alias("_t_hash"),
-        F.col("resource_id").try_cast("bigint").alias("_t_order"))
+    # A grouped max_by (partially aggregated map-side) rather than a window,
+    # so a key stored many times never lands whole in one task.
+    latest = F.max_by(
+        F.struct(F.col("created_at").alias("_t_created"), F.col("expires_at").alias("_t_expires"),
+                 F.col("request_hash").alias("_t_hash"), F.col("resource_id").try_cast("bigint").alias("_t_order")),
+        F.struct("created_at", "expires_at", F.coalesce(F.col("resource_id"), F.lit(""))))
+    return keys.groupBy("tenant_id", "idempotency_key").agg(latest.alias("_rec")).select(
+        "tenant_id", "idempotency_key", "_rec.*")
 
 
 @dataclass
@@ -592,9 +594,8 @@ def register_payments(commands: DataFrame, orders: DataFrame, items: DataFrame,
     new_payments = accepted.crossJoin(F.broadcast(top_pay)).select(
         (F.col("_max_pay") + F.col("request_seq")).alias("payment_id"), "order_id",
         F.col("requested_at").alias("paid_at"), "amount", "method", "external_reference")
-    last = Window.partitionBy("order_id").orderBy(F.col("request_seq").desc())
-    final_status = decisions.filter(F.col("status_after").isNotNull()).withColumn(
-        "_r", F.row_number().over(last)).filter(F.col("_r") == 1).select("order_id", F.col("status_after"))
+    final_status = decisions.filter(F.col("status_after").isNotNull()).groupBy("order_id").agg(
+        F.max_by("status_after", "request_seq").alias("status_after"))
     new_orders = orders.join(final_status, "order_id", "left").withColumn(
         "status", F.coalesce(F.col("status_after"), F.col("status"))).drop("status_after")
     return PaymentResult(decisions=decisions, payments=new_payments, orders=new_orders)

@@ -9,7 +9,7 @@ the next micro-batch on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import lifecycle
@@ -44,9 +44,8 @@ class OrderState:
         status = self.changes("order_status")
         if status is None:
             return orders
-        latest = status.withColumn("_r", F.row_number().over(
-            Window.partitionBy("order_id").orderBy(F.col("batch_id").desc(), F.col("request_seq").desc()))
-        ).filter("_r = 1").select("order_id", F.col("status").alias("_new_status"))
+        latest = status.groupBy("order_id").agg(
+            F.max_by("status", F.struct("batch_id", "request_seq")).alias("_new_status"))
         return orders.join(latest, "order_id", "left").withColumn(
             "status", F.coalesce("_new_status", "status")).drop("_new_status")
 
