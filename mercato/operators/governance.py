@@ -139,20 +139,41 @@ def list_price_at(lines: DataFrame, history: DataFrame, time_column: str = "orde
     """Add ``list_price``: the version valid at each line's time (``[valid_from, valid_to)``).
 
     A time equal to a change gets the new price; when several versions
-    match, the latest valid_from wins, then the highest id.  The join is on
-    product_id with the time range as a join condition, so each line meets
-    only its own product's versions; lines without a match keep a NULL.
+    match, the latest valid_from wins, then the highest id.  Lines without a
+    match keep a NULL.
+
+    This is a range join.  Each version is spread over the calendar months
+    it covers (open versions up to the month of the latest line, a one-row
+    aggregate), and lines join versions on (product_id, month) with the exact
+    time test as a join condition.  A line therefore meets only the versions
+    of its own product that overlap its month, so a best-selling product with
+    a long price history does not multiply into every one of its lines.
+    Versions that end before they start never match and are dropped first.
     """
-    versions = history.dropDuplicates().select(
-        F.col("product_id").alias("_pid"), F.col("price").alias("_price"),
-        F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"),
-        F.col("price_history_id").alias("_hid"))
     t = F.col(time_column)
-    cond = ((F.col("product_id") == F.col("_pid")) & (F.col("_from") <= t)
-            & (F.col("_to").isNull() | (t < F.col("_to"))))
+    last_month = lines.agg(F.trunc(F.to_date(F.max(t)), "MM").alias("_last_month"))
+    versions = (
+        history.dropDuplicates()
+        .filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+        .crossJoin(F.broadcast(last_month))
+        .select(
+            F.col("product_id").alias("_pid"), F.col("price").alias("_price"), F.col("valid_from").alias("_from"),
+            F.col("valid_to").alias("_to"), F.col("price_history_id").alias("_hid"),
+            F.trunc(F.to_date("valid_from"), "MM").alias("_first"),
+            F.least(F.trunc(F.to_date(F.coalesce(F.col("valid_to"), F.col("valid_from"))), "MM"),
+                    F.col("_last_month")).alias("_upto"),
+            F.col("valid_to").isNull().alias("_open"), "_last_month")
+        .withColumn("_end", F.when(F.col("_open"), F.col("_last_month")).otherwise(F.col("_upto")))
+        .filter(F.col("_first") <= F.col("_end"))
+        .withColumn("_month", F.explode(F.sequence("_first", "_end", F.expr("INTERVAL 1 MONTH"))))
+        .drop("_first", "_upto", "_open", "_last_month", "_end")
+    )
+    keyed = lines.withColumn("_month", F.trunc(F.to_date(t), "MM"))
+    cond = ((F.col("product_id") == F.col("_pid")) & (F.col("_month") == F.col("_vmonth"))
+            & (F.col("_from") <= t) & (F.col("_to").isNull() | (t < F.col("_to"))))
     keys = lines.columns
     return (
-        lines.join(versions, cond, "left")
+        keyed.join(versions.withColumnRenamed("_month", "_vmonth"), cond, "left")
         .groupBy(*keys)
         .agg(F.max_by(F.col("_price"), F.struct(F.col("_from"), F.col("_hid"))).alias("list_price"))
     )
