@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from mercato.functions.columns import tenant_or_default
-from mercato.operators import analytics
+from mercato.functions.columns import MONEY, RECOGNIZED_STATUSES, tenant_or_default
 from mercato.sources.sinks import append_batch, replace_partitions
 from mercato.streaming.sources import run_available
 
@@ -88,47 +87,113 @@ def read_outcomes(spark: SparkSession, out_root: str) -> DataFrame:
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "status", "discount_amount", "notes", "tenant_id")
 ITEM_COLUMNS = ("order_item_id", "order_id", "product_id", "quantity", "unit_price")
 
-
+ORDER_FACTS = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("order_day", T.DateType()),
+    T.StructField("tenant_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("discount_amount", MONEY),
+    T.StructField("gross", T.DecimalType(38, 4)),
+    T.StructField("units", T.LongType()),
+    T.StructField("line_count", T.LongType()),
+])
 def run_daily_sales(orders: DataFrame, items: DataFrame, snapshot_path: str, bronze_root: str,
                     checkpoint: str) -> None:
     """Keep the daily snapshot current from the order and line streams.
 
-    Each micro-batch appends its rows to bronze copies of both tables, finds
-    the (day, tenant) partitions it touches -- days of its orders, and days
-    of the orders its lines belong to -- and recomputes exactly those from
-    the bronze tables.  A late order or line therefore updates its own day,
-    whatever the batch boundaries; a day left without sales is emptied.
+    1. Lines are deduplicated by ``order_item_id`` (state keyed by line id)
+       and appended, distinct, to an intermediate table.
+    2. Orders and the distinct lines are aggregated per order in streaming
+       state (one row per order: its fields and running line totals).  Every
+       order a micro-batch changes emits its facts into a table partitioned
+       by order day.
+    3. The (day, tenant) partitions of those orders are recomputed from the
+       facts of their days only, the latest version of each order winning.
+
+    Late orders or lines update their own day; nothing is dropped for
+    lateness, and the work of a micro-batch grows with the days it touches,
+    not with the history.
     """
+    spark = orders.sparkSession
     root = bronze_root.rstrip("/")
-    o = orders.select(F.lit("o").alias("kind"), F.struct(*ORDER_COLUMNS).alias("o"),
-                      F.lit(None).cast(items.select(F.struct(*ITEM_COLUMNS).alias("i")).schema[0].dataType).alias("i"))
-    i = items.select(F.lit("i").alias("kind"),
-                     F.lit(None).cast(orders.select(F.struct(*ORDER_COLUMNS).alias("o")).schema[0].dataType).alias("o"),
-                     F.struct(*ITEM_COLUMNS).alias("i"))
+    ckpt = checkpoint.rstrip("/")
+    lines_path, facts_path = f"{root}/distinct_lines", f"{root}/order_facts"
+
+    def keep_lines(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, lines_path, str(batch_id))
+
+    distinct = items.select(*ITEM_COLUMNS).dropDuplicates(["order_item_id"])
+    run_available(distinct.writeStream.foreachBatch(keep_lines), f"{ckpt}/lines")
+    if not _exists(spark, lines_path):
+        empty = spark.createDataFrame([], items.select(*ITEM_COLUMNS).schema)
+        append_batch(empty, lines_path, "empty")
+
+    line_stream = spark.readStream.schema(
+        spark.read.parquet(lines_path).select(*ITEM_COLUMNS).schema).parquet(lines_path)
+    common = [F.col("order_id").cast("bigint").alias("order_id")]
+    o = orders.select(F.lit("o").alias("kind"), *common, F.to_date("order_date").alias("order_day"),
+                      tenant_or_default("tenant_id").alias("tenant_id"), "customer_id", "status", "discount_amount",
+                      F.lit(None).cast("int").alias("quantity"), F.lit(None).cast(MONEY).alias("unit_price"))
+    i = line_stream.select(F.lit("i").alias("kind"), *common, F.lit(None).cast("date").alias("order_day"),
+                           F.lit(None).cast("bigint").alias("tenant_id"), F.lit(None).cast("bigint").alias("customer_id"),
+                           F.lit(None).cast("string").alias("status"), F.lit(None).cast(MONEY).alias("discount_amount"),
+                           "quantity", "unit_price")
+    # Keyed state, one row per order, kept by a streaming aggregation on the
+    # JVM: the order's own fields (orders are unique by id) and its running
+    # line totals (lines are already distinct).
+    is_line = F.col("kind") == "i"
+    facts = (
+        o.unionByName(i).groupBy("order_id").agg(
+            F.max(F.when(F.col("kind") == "o", True)).alias("has_order"),
+            F.max("order_day").alias("order_day"), F.max("tenant_id").alias("tenant_id"),
+            F.max("customer_id").alias("customer_id"), F.max("status").alias("status"),
+            F.max("discount_amount").alias("discount_amount"),
+            F.sum(F.when(is_line, F.col("quantity").cast("decimal(10,0)") * F.col("unit_price"))).alias("gross"),
+            F.sum(F.when(is_line, F.col("quantity"))).cast("bigint").alias("units"),
+            F.count(F.when(is_line, True)).alias("line_count"))
+    )
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.cache()
-        new_orders = batch.filter(F.col("kind") == "o").select("o.*")
-        new_items = batch.filter(F.col("kind") == "i").select("i.*")
-        append_batch(new_orders, f"{root}/sales_order", str(batch_id))
-        append_batch(new_items, f"{root}/order_item", str(batch_id))
-        all_orders = spark.read.parquet(f"{root}/sales_order").select(*ORDER_COLUMNS).dropDuplicates(["order_id"])
-        all_items = spark.read.parquet(f"{root}/order_item").select(*ITEM_COLUMNS)
-        key = [F.to_date("order_date").alias("snapshot_date"), tenant_or_default("tenant_id").alias("tenant_id")]
-        touched = new_orders.select(*key).unionByName(
-            all_orders.join(new_items.select("order_id").distinct(), "order_id", "left_semi").select(*key)
-        ).distinct().cache()
-        scoped = all_orders.withColumn("snapshot_date", F.to_date("order_date")).withColumn(
-            "_t", tenant_or_default("tenant_id")).join(
-            F.broadcast(touched.withColumnRenamed("tenant_id", "_t")), ["snapshot_date", "_t"], "left_semi"
-        ).select(*ORDER_COLUMNS)
-        rows = analytics.daily_sales(scoped, all_items.join(scoped.select("order_id"), "order_id", "left_semi"))
+        batch = batch.filter(F.col("has_order") & (F.col("line_count") > 0)).select(
+            *[F.col(f.name).cast(f.dataType) for f in ORDER_FACTS.fields]).cache()
+        n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # One file per order day: hash the day, then partition the output by it.
+        batch.repartition(n, F.xxhash64("order_day")).write.mode("overwrite").partitionBy("order_day").parquet(
+            f"{facts_path}/batch_id={batch_id}")
+        days = [r.order_day for r in batch.select("order_day").distinct().collect()]
+        touched_days = spark.createDataFrame([(d,) for d in days], "order_day date")
+        # Only the touched day partitions of the facts table are read.
+        current = (
+            spark.read.parquet(facts_path).filter(F.col("order_day").isin(days))
+            .groupBy("order_id").agg(F.max_by(F.struct(*[f.name for f in ORDER_FACTS.fields]),
+                                              F.col("batch_id").cast("long")).alias("f"))
+            .select("f.*")
+        )
+        rows = (
+            current.filter(F.col("status").isin(*RECOGNIZED_STATUSES))
+            .groupBy(F.col("order_day").alias("snapshot_date"), "tenant_id")
+            .agg(
+                F.sum("gross").cast(MONEY).alias("gross_revenue"),
+                F.sum("discount_amount").cast(MONEY).alias("discount_amount"),
+                (F.sum("gross") - F.sum("discount_amount")).cast(MONEY).alias("net_revenue"),
+                F.count(F.lit(1)).alias("orders"),
+                F.count_distinct("customer_id").alias("customers"),
+                F.sum("units").cast("bigint").alias("units"),
+            )
+        )
+        touched = current.select(F.col("order_day").alias("snapshot_date"), "tenant_id").distinct().join(
+            F.broadcast(touched_days.withColumnRenamed("order_day", "snapshot_date")), "snapshot_date", "left_semi")
         replace_partitions(rows, snapshot_path, ("snapshot_date", "tenant_id"), touched)
-        touched.unpersist()
         batch.unpersist()
 
-    run_available(o.unionByName(i).writeStream.foreachBatch(refresh), checkpoint)
+    run_available(facts.writeStream.outputMode("update").foreachBatch(refresh), f"{ckpt}/facts")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
 def read_daily_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
