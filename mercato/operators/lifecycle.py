@@ -30,11 +30,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.functions.columns import MONEY, line_total, tenant_or_default
+from mercato.functions.columns import MONEY, tenant_or_default
 from mercato.functions.ids import stable_uuid
 from mercato.operators.components import connected_groups
 from mercato.operators.ordering import global_order
-from mercato.operators.orders import distinct_lines, lines_per_order
+from mercato.operators.orders import distinct_lines, lines_of, lines_per_order
 
 CREATED, REPLAY, REJECTED, ACCEPTED, CANCELLED = "CREATED", "REPLAY", "REJECTED", "ACCEPTED", "CANCELLED"
 KEY_TTL_HOURS = 24
@@ -299,7 +299,8 @@ def _decide_creation(requests: DataFrame, products: DataFrame, pre_error: Column
     )
     outcome = F.when(pre_error.isNull() & live & same_hash, REPLAY).when(error.isNotNull(), REJECTED).otherwise(CREATED)
     direct = flagged.filter(~in_fold).select(
-        "request_seq", outcome.alias("outcome"), error.alias("error_code"), F.lit(None).cast("bigint").alias("replay_of"),
+        "request_seq", outcome.alias("outcome"), error.alias("error_code"),
+        F.lit(None).cast("bigint").alias("replay_of"),
         F.when(outcome == REPLAY, F.col("_t_order") if keyed else F.lit(None)).cast("bigint").alias("replay_order_id"))
     return direct.unionByName(folded)
 
@@ -571,9 +572,13 @@ def register_payments(commands: DataFrame, orders: DataFrame, items: DataFrame,
     """
     attempts = requests_of(commands, "PAY").select(
         "request_seq", "requested_at", "order_id", "amount", "method", "external_reference")
-    due = lines_per_order(items).select("order_id", "gross")
-    paid = payments.dropDuplicates(["payment_id"]).groupBy("order_id").agg(F.sum("amount").alias("_p"))
-    state = orders.select("order_id", F.col("status").alias("_status"), "discount_amount").join(
+    # Only the orders this batch pays: their lines and payments, not all of them.
+    paid_orders = attempts.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
+    due = lines_per_order(lines_of(items, paid_orders)).select("order_id", "gross")
+    paid = lines_of(payments, paid_orders).dropDuplicates(["payment_id"]).groupBy("order_id").agg(
+        F.sum("amount").alias("_p"))
+    state = lines_of(orders, paid_orders).select(
+        "order_id", F.col("status").alias("_status"), "discount_amount").join(
         due, "order_id", "left").join(paid, "order_id", "left").select(
         "order_id", "_status", F.lit(True).alias("_exists"),
         (F.col("gross") - F.col("discount_amount")).cast(MONEY).alias("_due"),
@@ -639,7 +644,7 @@ def cancel_orders(commands: DataFrame, orders: DataFrame, items: DataFrame, prod
         F.when(~found, "52010").when(~wins, "52011").alias("error_code"),
         F.when(wins, F.col("_status")).alias("from_status"))
     done = j.filter(wins).select("request_seq", "requested_at", "tenant_id", "order_id", "reason", "_status")
-    lines = distinct_lines(items).join(done, "order_id")
+    lines = distinct_lines(lines_of(items, done)).join(done, "order_id")
     top_move = _max_id(movements, "movement_id", "_max_move")
     returned = lines.crossJoin(F.broadcast(top_move)).select(
         (F.col("_max_move") + F.col("order_item_id")).alias("movement_id"), "product_id", "order_id",

@@ -115,7 +115,8 @@ def global_order(
     stats = stats.join(carried, [BUCKET, *pcols], "left").withColumn(
         "_carry_start", F.coalesce(F.col("_carry_start"), F.col("_offset") + 1))
 
-    keep = ["_offset", "_n", "_first_tie", "_carry_start", "_dense_offset"] + (["_sum_offset", "_total"] if sum_column else [])
+    keep = ["_offset", "_n", "_first_tie", "_carry_start", "_dense_offset"]
+    keep += ["_sum_offset", "_total"] if sum_column else []
     small = stats.select(BUCKET, *pcols, *keep)
     # One row per bucket and partition value: bounded by the bucket count
     # plus the number of partition values, so broadcasting it is safe.

@@ -45,15 +45,29 @@ def recognized_orders(orders: DataFrame, statuses: Sequence[str] | None = RECOGN
         "order_date", "status", "discount_amount")
 
 
+def lines_of(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines of the given orders only (a semi-join on order_id).
+
+    Used when a job works on a slice of the orders -- a date range, a batch
+    of requests -- so that only their lines are deduplicated and totalled,
+    not the whole history.  Adaptive execution broadcasts the order ids when
+    they turn out small.
+    """
+    return items.join(orders.select("order_id").distinct(), "order_id", "left_semi")
+
+
 def order_totals(orders: DataFrame, items: DataFrame,
-                 statuses: Sequence[str] | None = RECOGNIZED_STATUSES) -> DataFrame:
+                 statuses: Sequence[str] | None = RECOGNIZED_STATUSES, restrict_lines: bool = False) -> DataFrame:
     """Gross, discount, net, units and line count per recognized order with lines.
 
     Net is gross minus the order-level discount, taken once per order; it
-    may be negative when the discount exceeds the gross.
+    may be negative when the discount exceeds the gross.  With
+    ``restrict_lines`` (for a slice of the orders) only the lines of those
+    orders are totalled.
     """
-    per_order = lines_per_order(items)
-    return recognized_orders(orders, statuses).join(per_order, "order_id", "inner").select(
+    rec = recognized_orders(orders, statuses)
+    per_order = lines_per_order(lines_of(items, rec) if restrict_lines else items)
+    return rec.join(per_order, "order_id", "inner").select(
         "order_id", "customer_id", "tenant_id", "order_date",
         F.col("gross").cast(MONEY).alias("gross"),
         F.col("discount_amount").cast(MONEY).alias("discount_amount"),
