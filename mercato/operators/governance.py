@@ -151,11 +151,13 @@ def list_price_at(lines: DataFrame, history: DataFrame, time_column: str = "orde
     Versions that end before they start never match and are dropped first.
     """
     t = F.col(time_column)
-    last_month = lines.agg(F.trunc(F.to_date(F.max(t)), "MM").alias("_last_month"))
+    # The month of the latest line bounds open versions (one value reaches the driver).
+    latest = lines.agg(F.max(F.to_date(t))).first()[0]
+    last_month = F.lit(latest.replace(day=1) if latest else None).cast("date")
     versions = (
         history.dropDuplicates()
         .filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-        .crossJoin(F.broadcast(last_month))
+        .withColumn("_last_month", last_month)
         .select(
             F.col("product_id").alias("_pid"), F.col("price").alias("_price"), F.col("valid_from").alias("_from"),
             F.col("valid_to").alias("_to"), F.col("price_history_id").alias("_hid"),

@@ -307,11 +307,10 @@ def _decide_creation(requests: DataFrame, products: DataFrame, pre_error: Column
 
 def _assign_order_ids(decisions: DataFrame, orders: DataFrame) -> DataFrame:
     """CREATED requests get highest existing order id + rank by request_seq."""
-    top = orders.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_max_id"))
+    top = _max_id(orders, "order_id")
     created = global_order(decisions.filter(F.col("outcome") == CREATED).select("request_seq"),
                            [("request_seq", False)])
-    ids = created.crossJoin(F.broadcast(top)).select(
-        "request_seq", (F.col("_max_id") + F.col("_rn")).alias("_new_id"))
+    ids = created.select("request_seq", (F.lit(top) + F.col("_rn")).alias("_new_id"))
     creator = ids.select(F.col("request_seq").alias("replay_of"), F.col("_new_id").alias("_creator_id"))
     return (
         decisions.join(ids, "request_seq", "left").join(creator, "replay_of", "left")
@@ -320,13 +319,11 @@ def _assign_order_ids(decisions: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _max_id(df: DataFrame | None, column: str, alias: str) -> DataFrame:
-    """One-row DataFrame with the highest id (0 when the table is empty or absent)."""
+def _max_id(df: DataFrame | None, column: str) -> int:
+    """Highest id of a table, 0 when it is empty or absent (one number reaches the driver)."""
     if df is None:
-        from pyspark.sql import SparkSession
-
-        return SparkSession.active().range(1).select(F.lit(0).cast("bigint").alias(alias))
-    return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint").alias(alias))
+        return 0
+    return int(df.agg(F.max(column)).first()[0] or 0)
 
 
 def _creation_effects(decided: DataFrame, requests: DataFrame, products: DataFrame, items: DataFrame | None,
@@ -339,19 +336,16 @@ def _creation_effects(decided: DataFrame, requests: DataFrame, products: DataFra
     lines = created.select("order_id", "requested_at", F.posexplode("lines").alias("_pos", "_l")).select(
         "order_id", "requested_at", "_pos", F.col("_l.product_id").alias("product_id"),
         F.col("_l.quantity").alias("quantity"))
-    width = created.agg(F.coalesce(F.max(F.size("lines")), F.lit(1)).alias("_width"))
-    top_item = _max_id(items, "order_item_id", "_max_item")
-    top_move = _max_id(movements_table, "movement_id", "_max_move")
-    top_order = decided.filter(F.col("outcome") == CREATED).agg(F.min("order_id").alias("_first_order"))
-    # Line ids: unique and above every existing id without a global sort.
-    # Ids: unique and above every existing id, without a global sort (the
-    # one-row maxima are broadcast).
-    slot = (F.col("order_id") - F.col("_first_order")) * F.col("_width") + F.col("_pos") + 1
+    # Line and movement ids: unique and above every existing id, without a
+    # global sort.  Each created order owns ``width`` consecutive slots.
+    width = int(created.agg(F.max(F.size("lines"))).first()[0] or 1)
+    first_order = decided.filter(F.col("outcome") == CREATED).agg(F.min("order_id")).first()[0] or 0
+    top_item = _max_id(items, "order_item_id")
+    top_move = _max_id(movements_table, "movement_id")
+    slot = (F.col("order_id") - F.lit(first_order)) * F.lit(width) + F.col("_pos") + 1
     numbered = (
-        lines.crossJoin(F.broadcast(width)).crossJoin(F.broadcast(top_item)).crossJoin(F.broadcast(top_order))
-        .crossJoin(F.broadcast(top_move))
-        .withColumn("order_item_id", F.col("_max_item") + slot)
-        .withColumn("movement_id", F.col("_max_move") + slot)
+        lines.withColumn("order_item_id", F.lit(top_item) + slot)
+        .withColumn("movement_id", F.lit(top_move) + slot)
     )
     new_items = numbered.join(products.select("product_id", "unit_price"), "product_id").select(
         "order_item_id", "order_id", "product_id", "quantity", F.col("unit_price").cast(MONEY).alias("unit_price"))
@@ -402,7 +396,8 @@ def create_orders(commands: DataFrame, customers: DataFrame, products: DataFrame
     )
     decisions = _decide_creation(requests, products, pre_error, F.lit(None).cast("string"), F.lit(False),
                                  keyed=False, stock_error="50004", ttl_hours=KEY_TTL_HOURS, entangled=None)
-    decided = _assign_order_ids(decisions, orders)
+    # Decided once, then shared by every table the batch writes.
+    decided = _assign_order_ids(decisions, orders).checkpoint(eager=True)
     return _creation_effects(decided, requests, products, items, movements, keyed=False, actor=actor,
                              ttl_hours=KEY_TTL_HOURS)
 
@@ -438,7 +433,8 @@ def create_orders_idempotent(commands: DataFrame, customers: DataFrame, products
     entangled = requests.join(shared, ["tenant_id", "idempotency_key"], "left_semi").select("request_seq")
     decisions = _decide_creation(requests, products, pre_error, mid_error, neg, keyed=True, stock_error="52004",
                                  ttl_hours=ttl_hours, entangled=entangled)
-    decided = _assign_order_ids(decisions, orders)
+    # Decided once, then shared by every table the batch writes.
+    decided = _assign_order_ids(decisions, orders).checkpoint(eager=True)
     return _creation_effects(decided, requests, products, items, movements, keyed=True, actor=actor,
                              ttl_hours=ttl_hours)
 
@@ -467,10 +463,9 @@ def reserve_stock(commands: DataFrame, customers: DataFrame, products: DataFrame
 def assign_order_ids(commands: DataFrame, orders: DataFrame) -> DataFrame:
     """Ascending order ids above the highest existing one, in request order."""
     new = commands.filter(F.col("command_type") == "CREATE").select("request_seq").distinct()
-    top = orders.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_max_id"))
+    top = _max_id(orders, "order_id")
     ranked = global_order(new, [("request_seq", False)])
-    return ranked.crossJoin(F.broadcast(top)).select(
-        "request_seq", (F.col("_max_id") + F.col("_rn")).alias("order_id"))
+    return ranked.select("request_seq", (F.lit(top) + F.col("_rn")).alias("order_id"))
 
 
 # --------------------------------------------------------------------------
@@ -593,11 +588,11 @@ def register_payments(commands: DataFrame, orders: DataFrame, items: DataFrame,
         .mapInPandas(_fold_payments, PAYMENT_FOLD_OUTPUT)
     )
     decisions = attempts.select("request_seq", "order_id").join(decided, "request_seq").select(
-        "request_seq", "order_id", "outcome", "error_code", "paid_after", "status_after")
+        "request_seq", "order_id", "outcome", "error_code", "paid_after", "status_after").checkpoint(eager=True)
     accepted = attempts.join(decisions.filter(F.col("outcome") == ACCEPTED).select("request_seq"), "request_seq")
-    top_pay = _max_id(payments, "payment_id", "_max_pay")
-    new_payments = accepted.crossJoin(F.broadcast(top_pay)).select(
-        (F.col("_max_pay") + F.col("request_seq")).alias("payment_id"), "order_id",
+    top_pay = _max_id(payments, "payment_id")
+    new_payments = accepted.select(
+        (F.lit(top_pay) + F.col("request_seq")).alias("payment_id"), "order_id",
         F.col("requested_at").alias("paid_at"), "amount", "method", "external_reference")
     final_status = decisions.filter(F.col("status_after").isNotNull()).groupBy("order_id").agg(
         F.max_by("status_after", "request_seq").alias("status_after"))
@@ -645,9 +640,9 @@ def cancel_orders(commands: DataFrame, orders: DataFrame, items: DataFrame, prod
         F.when(wins, F.col("_status")).alias("from_status"))
     done = j.filter(wins).select("request_seq", "requested_at", "tenant_id", "order_id", "reason", "_status")
     lines = distinct_lines(lines_of(items, done)).join(done, "order_id")
-    top_move = _max_id(movements, "movement_id", "_max_move")
-    returned = lines.crossJoin(F.broadcast(top_move)).select(
-        (F.col("_max_move") + F.col("order_item_id")).alias("movement_id"), "product_id", "order_id",
+    top_move = _max_id(movements, "movement_id")
+    returned = lines.select(
+        (F.lit(top_move) + F.col("order_item_id")).alias("movement_id"), "product_id", "order_id",
         F.lit("IN").alias("movement_type"), "quantity", F.col("requested_at").alias("occurred_at"),
         F.concat(F.lit(CANCELLATION_PREFIX), F.coalesce(F.col("reason"), F.lit(""))).alias("reason"))
     back = lines.groupBy("product_id").agg(F.sum("quantity").alias("_back"))

@@ -113,7 +113,6 @@ def reconcile_stock(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     created = lifecycle.create_orders(t.order_command, t.shopper, t.product, t.sales_order, t.order_item,
                                       t.stock_movement)
-    created.decisions = created.decisions.checkpoint(eager=True)
     after_create = created.products.checkpoint(eager=True)
     # Cancellation numbers its movements above every movement so far, the
     # run's own creations included.

@@ -71,7 +71,6 @@ def create_orders(spark: SparkSession, root: str, out_root: str | None = None,
     t = Tables(spark, root)
     result = lifecycle.create_orders(t.order_command, t.shopper, t.product, t.sales_order, t.order_item,
                                      t.stock_movement)
-    result.decisions = _stable(result.decisions)
     write_effects(out_root or work_path(spark, "create_orders"), batch_id, _creation_tables(result))
     return result.decisions
 
@@ -82,7 +81,6 @@ def create_orders_idempotent(spark: SparkSession, root: str, out_root: str | Non
     t = Tables(spark, root)
     result = lifecycle.create_orders_idempotent(
         t.order_command, t.shopper, t.product, t.idempotency_key, t.sales_order, t.order_item, t.stock_movement)
-    result.decisions = _stable(result.decisions)
     write_effects(out_root or work_path(spark, "create_orders_idempotent"), batch_id, _creation_tables(result))
     return result.decisions
 
@@ -92,7 +90,7 @@ def register_payments(spark: SparkSession, root: str, out_root: str | None = Non
     """Apply the PAY commands; writes accepted payments and order statuses."""
     t = Tables(spark, root)
     result = lifecycle.register_payments(t.order_command, t.sales_order, t.order_item, t.payment)
-    decisions = _stable(result.decisions)
+    decisions = result.decisions
     write_effects(out_root or work_path(spark, "register_payments"), batch_id,
                   {"payment_decisions": decisions, "payment": result.payments, "sales_order": result.orders})
     return decisions

@@ -86,8 +86,7 @@ def apply_commands(batch: DataFrame, batch_id: int, base_root: str, state_root:
     state = OrderState(spark, base_root, state_root)
     created = lifecycle.create_orders_idempotent(batch, state.base.shopper, state.products(), state.keys(),
                                                  state.orders(), state.items(), state.movements())
-    decisions = created.decisions.checkpoint(eager=True)
-    created.decisions = decisions
+    decisions = created.decisions
     put("decisions", decisions.select("request_seq", F.lit("CREATE").alias("command_type"), "outcome",
                                       "error_code", "order_id"), STAGES[0])
     for name, df in (("sales_order", created.orders), ("order_item", created.items),
@@ -97,7 +96,7 @@ def apply_commands(batch: DataFrame, batch_id: int, base_root: str, state_root:
 
     state = OrderState(spark, base_root, state_root)
     paid = lifecycle.register_payments(batch, state.orders(), state.items(), state.payments())
-    pay_decisions = paid.decisions.checkpoint(eager=True)
+    pay_decisions = paid.decisions
     put("decisions", pay_decisions.select("request_seq", F.lit("PAY").alias("command_type"), "outcome",
                                           "error_code", "order_id"), STAGES[1])
     accepted = paid.payments.join(pay_decisions.filter(F.col("outcome") == "ACCEPTED").select("order_id").distinct(),
