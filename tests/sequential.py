@@ -221,3 +221,45 @@ def cancel_model(root: str) -> dict[int, tuple]:
             out[seq] = ("CANCELLED", None, o[0])
             o[0] = "CANCELLED"
     return out
+
+
+def validation_model(root: str) -> dict[int, str | None]:
+    """request_seq -> first failing request-independent rule (tenant-aware), or None."""
+    shop = {int(r.customer_id): (bool(r.is_active), _tenant(r.tenant_id)) for r in load(root, "shopper").itertuples()}
+    ptenant = {int(r.product_id): _tenant(r.tenant_id) for r in load(root, "product").itertuples()}
+    out = {}
+    for r in commands(root, "CREATE"):
+        seq, tenant, lines = int(r["request_seq"]), int(r["tenant_id"]), _lines(r)
+        cust = shop.get(_none(r["customer_id"]))
+        disc = _none(r["discount_amount"])
+        if _invalid(lines):
+            out[seq] = "INVALID_LINES"
+        elif cust is None or not cust[0] or cust[1] != tenant:
+            out[seq] = "52002"
+        elif not lines:
+            out[seq] = "52003"
+        elif any(ptenant.get(ln["product_id"]) != tenant for ln in lines):
+            out[seq] = "52004"
+        elif disc is not None and disc < 0:
+            out[seq] = "NEGATIVE_DISCOUNT"
+        else:
+            out[seq] = None
+    return out
+
+
+def reservation_model(root: str) -> dict[int, bool]:
+    """request_seq -> accepted, for requests passing validation, all or nothing in order."""
+    stock = {int(r.product_id): int(r.stock_quantity) for r in load(root, "product").itertuples()}
+    valid = validation_model(root)
+    out = {}
+    for r in commands(root, "CREATE"):
+        seq = int(r["request_seq"])
+        if valid[seq] is not None:
+            continue
+        lines = _lines(r)
+        fits = all(ln["quantity"] <= stock[ln["product_id"]] for ln in lines)
+        if fits:
+            for ln in lines:
+                stock[ln["product_id"]] -= ln["quantity"]
+        out[seq] = fits
+    return out

@@ -53,3 +53,14 @@ def test_cancellations_match_sequential_model(spark, folder):
     result = lifecycle.cancel_orders(t.order_command, t.sales_order, t.order_item, t.product)
     got = {r.request_seq: (r.outcome, r.error_code, r.from_status) for r in result.decisions.collect()}
     assert got == sequential.cancel_model(root)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_validation_and_reservation_match_sequential_model(spark, folder):
+    root = data_dir(folder)
+    t = Tables(spark, root)
+    errors = {r.request_seq: r.error_code
+              for r in lifecycle.validate_order_requests(t.order_command, t.shopper, t.product).collect()}
+    assert errors == sequential.validation_model(root)
+    accepted, _ = lifecycle.reserve_stock(t.order_command, t.shopper, t.product)
+    assert {r.request_seq: r.accepted for r in accepted.collect()} == sequential.reservation_model(root)
