@@ -15,32 +15,32 @@ def smallest_reachable(links: DataFrame, left: str, right: str) -> DataFrame:
     Every round hangs each value's larger neighbours, then its smaller ones,
     under the smallest value it is linked with.  Chains shorten by a factor
     in each round, and the table never holds more rows than there are links.
-    Rounds go on until nothing changes.  Rows that link a value with itself
-    or with null are left out, as are values without other links.
+    Rounds go on until every value hangs directly under its root.  Rows that
+    link a value with itself or with null are left out, as are values without
+    other links.
     """
     checkpoint_root(links.sparkSession)
     pairs = (links.select(F.greatest(left, right).alias("member"), F.least(left, right).alias("root"))
              .where(f"{left} is not null and {right} is not null and {left} != {right}")
              .distinct().checkpoint())
-    seen = _fingerprint(pairs)
-    while seen[0]:
+    while not _settled(pairs):
         both = pairs.union(pairs.select("root", "member")).toDF("at", "near")
         lowest = both.groupBy("at").agg(F.least("at", F.min("near")).alias("root"))
-        hung = both.join(lowest, "at").where("near > at").select(F.col("near").alias("member"), "root").distinct()
+        hung = both.join(lowest, "at").where("near > at").select(F.col("near").alias("member"), "root")
         lowest = hung.groupBy("member").agg(F.min("root").alias("low"))
-        near = hung.join(lowest, "member")
-        pairs = (near.select(F.explode(F.array(F.struct("member", F.col("low").alias("root")),
-                                               F.struct(F.col("root").alias("member"), F.col("low").alias("root")))))
+        pairs = (hung.join(lowest, "member")
+                 .select(F.explode(F.array(F.struct("member", F.col("low").alias("root")),
+                                           F.struct(F.col("root").alias("member"), F.col("low").alias("root")))))
                  .select("col.*").where("member != root").distinct().checkpoint())
-        now = _fingerprint(pairs)
-        if now == seen:
-            break
-        seen = now
     return pairs
 
 
-def _fingerprint(pairs: DataFrame) -> tuple:
-    return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("member", "root"))).first())
+def _settled(pairs: DataFrame) -> bool:
+    """Whether every member has one root and no root is a member itself."""
+    ends = pairs.select(F.explode(F.array(F.struct(F.col("member").alias("at"), F.lit(1).alias("times")),
+                                          F.struct(F.col("root").alias("at"), F.lit(0).alias("times"))))).select("col.*")
+    seen = ends.groupBy("at").agg(F.sum("times").alias("roots"), F.min("times").alias("least"))
+    return seen.where("roots > 1 or roots = 1 and least = 0").isEmpty()
 
 
 def matrix_sets(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

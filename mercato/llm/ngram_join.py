@@ -84,7 +84,7 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 def _linked_in_block(rows: pd.DataFrame, width: int, threshold: float) -> pd.DataFrame:
     """Compare the two sides of a block exactly; each linked item gets its link count and the smallest item it reaches."""
-    rows = rows.drop_duplicates("content").reset_index(drop=True)
+    rows = rows.drop_duplicates("item").reset_index(drop=True)
     ends = np.concatenate([[0], np.cumsum(rows["words"].map(len))]).astype(np.int64)
     hashes, ends = shingles(np.concatenate(rows["words"].to_list()).view(np.uint64), ends, width)
     sets = [np.unique(hashes[a:b]) for a, b in zip(ends[:-1], ends[1:])]
@@ -92,7 +92,7 @@ def _linked_in_block(rows: pd.DataFrame, width: int, threshold: float) -> pd.Dat
     left = np.arange(len(rows)) if one_side else np.flatnonzero(rows["side"] == rows["low"])
     right = left if one_side else np.flatnonzero(rows["side"] == rows["high"])
     if not len(left) or not len(right):
-        return pd.DataFrame({"content": [], "links": [], "root": []})
+        return pd.DataFrame({"item": [], "links": [], "root": []})
     shared = _overlaps([sets[i] for i in left], [sets[i] for i in right])
     sizes = np.array([len(x) for x in sets])
     linked = shared >= threshold * (sizes[left][:, None] + sizes[right][None] - shared) - 1e-6
@@ -108,8 +108,8 @@ def _linked_in_block(rows: pd.DataFrame, width: int, threshold: float) -> pd.Dat
     of_rows, of_columns = matrix_sets(linked)
     number = np.full(len(rows), -1)
     number[right], number[left] = of_columns, of_rows
-    out = pd.DataFrame({"content": rows["content"], "links": counts, "number": number})[counts > 0]
-    return out.assign(root=out.groupby("number")["content"].transform("min"))[["content", "links", "root"]]
+    out = pd.DataFrame({"item": rows["item"], "links": counts, "number": number})[counts > 0]
+    return out.assign(root=out.groupby("number")["item"].transform("min"))[["item", "links", "root"]]
 
 
 def similar_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8, trees: int = 20,
@@ -131,34 +131,34 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8, t
               .mapInArrow(lambda batches: _forest_nodes(batches, width, trees, length),
                           "doc_id long, content string, size long, nodes array<long>")
               .checkpoint())
-    items = signed.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
-                                          F.first("size").alias("size"), F.first("nodes").alias("nodes"))
+    # The numbers are read back from the checkpoint, so they never change.
+    items = (signed.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
+                                           F.first("size").alias("size"), F.first("nodes").alias("nodes"))
+             .withColumn("item", F.monotonically_increasing_id()).checkpoint())
 
-    at_nodes = items.select("content", F.explode("nodes").alias("node"))
-    heads = at_nodes.groupBy("node").agg(F.min("content").alias("head"), F.count("*").alias("n")).where("n > 1")
-    met = at_nodes.join(heads, "node").select("content", "head")
-    groups = smallest_reachable(met, "content", "head").withColumnRenamed("root", "group")
-    groups = groups.union(groups.select("group", "group").distinct()).toDF("content", "group")
-    members = groups.join(items.drop("nodes"), "content").checkpoint()
+    at_nodes = items.select("item", F.explode("nodes").alias("node"))
+    heads = at_nodes.groupBy("node").agg(F.min("item").alias("head"), F.count("*").alias("n")).where("n > 1")
+    groups = smallest_reachable(at_nodes.join(heads, "node"), "item", "head").toDF("item", "group")
+    groups = groups.union(groups.select("group", "group").distinct()).toDF("item", "group")
+    members = groups.join(items.drop("nodes"), "item").checkpoint()
 
     blocks = members.groupBy("group").agg(F.ceil(F.sum("size") / BLOCK_WORDS).alias("blocks"))
-    sides = members.join(blocks, "group").withColumn("side", F.pmod(F.xxhash64("content"), "blocks"))
+    sides = members.join(blocks, "group").withColumn("side", F.pmod(F.xxhash64("item"), "blocks"))
     texts = docs.select(F.col("doc_id").alias("first_id"), digest.alias("content"), "text")
     compared = (
         texts.join(sides, (texts.content == sides.content) & texts.first_id.eqNullSafe(sides.first_id))
-        .select(sides.content, "group", "copies", "blocks", "side", word_hashes(F.col("text")).alias("words"))
+        .select("item", "group", "copies", "blocks", "side", word_hashes(F.col("text")).alias("words"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("content", "group", "copies", "side", F.least("side", "other").alias("low"),
+        .select("item", "group", "copies", "side", F.least("side", "other").alias("low"),
                 F.greatest("side", "other").alias("high"), "words")
         .groupBy("group", "low", "high")
-        .applyInPandas(lambda rows: _linked_in_block(rows, width, threshold), "content string, links long, root string")
+        .applyInPandas(lambda rows: _linked_in_block(rows, width, threshold), "item long, links long, root long")
         .checkpoint())
 
-    classes = smallest_reachable(compared, "content", "root").withColumnRenamed("root", "class")
-    linked = compared.groupBy("content").agg(F.sum("links").alias("links"))
-    placed = (items.select("content", "first_id", "copies").join(linked, "content", "left")
-              .join(classes.withColumnRenamed("member", "content"), "content", "left")
-              .withColumn("class", F.coalesce("class", "content")))
+    classes = smallest_reachable(compared, "item", "root").toDF("item", "class")
+    linked = compared.groupBy("item").agg(F.sum("links").alias("links"))
+    placed = (items.select("item", "content", "first_id", "copies").join(linked, "item", "left")
+              .join(classes, "item", "left").withColumn("class", F.coalesce("class", "item")))
     first = placed.groupBy("class").agg(F.min("first_id").alias("class_id"))
     placed = placed.join(first, "class").select(
         "content", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "class_id")

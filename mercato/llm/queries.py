@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.llm.chat_repair import repaired_conversations
 from mercato.llm.decontaminate import contaminated
 from mercato.llm.line_windows import without_repeated_lines
 from mercato.llm.mixing import mixing_rates
 from mercato.llm.ngram_join import similar_documents
+from mercato.llm.passages import repeated_passages
+from mercato.llm.personal_data import personal_data
 from mercato.llm.quality import score_quality
+from mercato.llm.vector_links import linked_vectors
+from mercato.llm.warc import read_archives, write_archives
+from mercato.session import work_path
 
 # Shares of the training tokens by language.
 LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
@@ -48,3 +54,47 @@ def language_mix(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain half of a benchmark item or more."""
     return contaminated(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def repaired_chats(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation with its roles repaired, as training text."""
+    return repaired_conversations(_table(spark, root, "conversations"))
+
+
+def vector_links(spark: SparkSession, root: str) -> DataFrame:
+    """Link count and linked set of every vector."""
+    return linked_vectors(_table(spark, root, "embeddings"))
+
+
+def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of the personal data in every document.
+
+    ``base_sha256`` is a digest of the places of e-mail and IP addresses, card
+    and phone numbers.  ``spans`` lists the places of all kinds, ``scores``
+    the score of each.
+    """
+    counted = ("email", "ip", "card", "phone")
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = F.col("spans")
+    base = F.filter(found, lambda s: s["kind"].isin(*counted))
+
+    def count(kind: str):
+        return F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return personal_data(_table(spark, root, "documents")).select(
+        "doc_id", *[count(kind) for kind in counted], F.sha2(places(base), 256).alias("base_sha256"),
+        places(found).alias("spans"), F.col("spans.score").alias("scores"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as web archives, read the archives back, and list their records."""
+    index = write_archives(_table(spark, root, "pages"), work_path(spark, "archives"), "2026-12-31T00:00:00Z")
+    return read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return repeated_passages(_table(spark, root, "documents"))
