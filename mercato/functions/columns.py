@@ -62,12 +62,15 @@ def is_json_document(c: str | Column) -> Column:
     """Whole text, ignoring surrounding white space, is one JSON object or array.
 
     ``try_parse_json`` also accepts scalars, so the outer brackets are checked
-    too.  NULL text gives NULL (a rule on a NULL value passes).
+    too.  The parser stops after the first document, so the text is parsed as
+    the elements of a list, which must be one.  NULL text gives NULL (a rule on
+    a NULL value passes).
     """
     text = F.regexp_replace(col(c), r"^\s+|\s+$", "")
     bracketed = (text.startswith("{") & text.endswith("}")) | (text.startswith("[") & text.endswith("]"))
     return F.when(col(c).isNull(), F.lit(None).cast("boolean")).otherwise(
-        bracketed & F.try_parse_json(text).isNotNull()
+        bracketed & F.coalesce(F.size(F.try_variant_get(
+            F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")) == 1, F.lit(False))
     )
 
 

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from mercato.session import checkpoint_root
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """``edges`` (request_seq, resource) -> (request_seq, group), group = smallest resource reachable."""
     checkpoint_root(edges.sparkSession)
     edges = edges.select("request_seq", F.col("resource").cast("string")).distinct().checkpoint(eager=True)
     labels = edges.groupBy("request_seq").agg(F.min("resource").alias("group")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         by_resource = edges.join(labels, "request_seq").groupBy("resource").agg(F.min("group").alias("group"))
         new = (edges.join(by_resource, "resource").groupBy("request_seq").agg(F.min("group").alias("group"))
                .checkpoint(eager=True))
@@ -30,4 +30,3 @@ def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"request groups did not settle within {max_rounds} rounds")

@@ -24,45 +24,40 @@ FLAT = 0.0  # half-life 0 stands for the flat average over the last 30 days
 CANDIDATE_HALF_LIVES = (FLAT, 7.0, 14.0, 28.0, 56.0)
 
 
-def daily_out_demand(movements: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """OUT quantity per product and day over distinct movements in ``[start, end)``."""
+def daily_out_demand(movements: DataFrame, end: dt.datetime) -> DataFrame:
+    """OUT quantity per product and day over all distinct movements before ``end``."""
     return (
-        movements.filter((F.col("movement_type") == "OUT") & (F.col("occurred_at") >= F.lit(start))
-                         & (F.col("occurred_at") < F.lit(end)))
+        movements.filter((F.col("movement_type") == "OUT") & (F.col("occurred_at") < F.lit(end)))
         .dropDuplicates(["movement_id"])
         .groupBy("product_id", F.to_date("occurred_at").alias("day"))
         .agg(F.sum("quantity").alias("quantity"))
     )
 
 
-def _weights(half_life: float, window_days: int) -> tuple[int, float]:
-    """Window used by a candidate and the total weight of all its days."""
-    if half_life == FLAT:
-        return 30, 30.0
-    return window_days, sum(0.5 ** (age / half_life) for age in range(window_days))
+def weighted_forecast(daily: DataFrame, end: dt.datetime, half_life: float) -> DataFrame:
+    """product_id, forecast: weighted average daily demand over all days before ``end``, or the last 30 if flat.
 
-
-def weighted_forecast(daily: DataFrame, end: dt.datetime, half_life: float, window_days: int = 120) -> DataFrame:
-    """product_id, forecast: weighted average daily demand over the window ending at ``end``."""
-    days, total = _weights(half_life, window_days)
+    Days before the first movement weigh in as days without demand.
+    """
+    total = 30.0 if half_life == FLAT else 1 / (1 - 0.5 ** (1 / half_life))
     age = F.datediff(F.lit(end.date()), F.col("day")) - 1
     weight = F.lit(1.0) if half_life == FLAT else F.pow(F.lit(0.5), age / F.lit(half_life))
     return (
-        daily.filter((age >= 0) & (age < days))
+        daily.filter((age >= 0) & (age < 30) if half_life == FLAT else age >= 0)
         .groupBy("product_id").agg((F.sum(weight * F.col("quantity")) / F.lit(total)).alias("forecast"))
     )
 
 
-def choose_half_life(movements: DataFrame, as_of: dt.datetime, horizon_days: int = 30, window_days: int = 120,
+def choose_half_life(movements: DataFrame, as_of: dt.datetime, horizon_days: int = 30,
                      candidates: Sequence[float] = CANDIDATE_HALF_LIVES) -> tuple[float, dict[float, float]]:
     """Pick the half-life with the lowest absolute error on the last ``horizon_days`` before ``as_of``."""
     cut = as_of - dt.timedelta(days=horizon_days)
-    daily = daily_out_demand(movements, cut - dt.timedelta(days=window_days), as_of).cache()
+    daily = daily_out_demand(movements, as_of).cache()
     actual = daily.filter(F.col("day") >= F.lit(cut.date())).groupBy("product_id").agg(
         (F.sum("quantity") / F.lit(float(horizon_days))).alias("actual"))
     scored = None
     for h in candidates:
-        pred = weighted_forecast(daily, cut, h, window_days).join(actual, "product_id", "full_outer").select(
+        pred = weighted_forecast(daily, cut, h).join(actual, "product_id", "full_outer").select(
             F.lit(h).alias("half_life"),
             F.abs(F.coalesce("forecast", F.lit(0.0)) - F.coalesce("actual", F.lit(0.0))).alias("error"))
         scored = pred if scored is None else scored.unionByName(pred)
@@ -75,12 +70,12 @@ def choose_half_life(movements: DataFrame, as_of: dt.datetime, horizon_days: int
 
 
 def forecast_product_demand(products: DataFrame, movements: DataFrame, as_of: dt.datetime,
-                            horizon_days: int = 30, window_days: int = 120) -> DataFrame:
+                            horizon_days: int = 30) -> DataFrame:
     """Per product: flat 30-day demand, learned daily demand, and cover and health from the latter."""
-    best, _ = choose_half_life(movements, as_of, horizon_days, window_days)
-    daily = daily_out_demand(movements, as_of - dt.timedelta(days=window_days), as_of)
-    learned = weighted_forecast(daily, as_of, best, window_days)
-    flat = weighted_forecast(daily, as_of, FLAT, window_days).withColumnRenamed("forecast", "flat")
+    best, _ = choose_half_life(movements, as_of, horizon_days)
+    daily = daily_out_demand(movements, as_of)
+    learned = weighted_forecast(daily, as_of, best)
+    flat = weighted_forecast(daily, as_of, FLAT).withColumnRenamed("forecast", "flat")
     f = F.coalesce(F.col("forecast"), F.lit(0.0))
     stock = F.col("stock_quantity")
     return (

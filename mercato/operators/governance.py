@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import MONEY, tenant_or_default
@@ -107,18 +106,12 @@ def audit_changes(
     )
 
 
-@dataclass
-class PriceChange:
-    """Schema of a price change row: product_id, new_price (NULL deletes), changed_at."""
-
-    columns = ("product_id", "new_price", "changed_at")
-
-
 def price_history_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply price changes: close each changed product's open versions, open new ones.
 
     ``changes`` has product_id, new_price and changed_at; a NULL new_price is
-    a delete, which only closes.  Open versions have a NULL valid_to.  Other
+    a delete, which only closes.  Several changes to one product follow each
+    other, each ending at the next.  Open versions have a NULL valid_to.  Other
     rows keep their values and ids; new versions have a NULL id until
     numbered by the table's owner.
     """
@@ -128,10 +121,11 @@ def price_history_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
         "valid_to",
         F.when(F.col("valid_to").isNull() & F.col("_close_at").isNotNull(), F.col("_close_at"))
         .otherwise(F.col("valid_to"))).drop("_close_at")
-    opened = changes.filter(F.col("new_price").isNotNull()).select(
+    following = F.lead("changed_at").over(Window.partitionBy("product_id").orderBy("changed_at", "new_price"))
+    opened = changes.withColumn("_end", following).filter(F.col("new_price").isNotNull()).select(
         F.lit(None).cast("bigint").alias("price_history_id"), "product_id",
         F.col("new_price").cast(MONEY).alias("price"), F.col("changed_at").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+        F.col("_end").cast("timestamp_ntz").alias("valid_to"))
     return closed.select("price_history_id", "product_id", "price", "valid_from", "valid_to").unionByName(opened)
 
 

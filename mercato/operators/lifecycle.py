@@ -241,6 +241,18 @@ def latest_key_records(keys: DataFrame) -> DataFrame:
         "tenant_id", "idempotency_key", "_rec.*")
 
 
+def stored_key_records(requests: DataFrame, keys: DataFrame) -> DataFrame:
+    """For each request, the stored record of its key: the latest one still live, or else the latest expired one."""
+    k = keys.select("tenant_id", "idempotency_key", F.struct(
+        F.col("created_at").alias("_t_created"), F.col("expires_at").alias("_t_expires"),
+        F.col("request_hash").alias("_t_hash"), F.col("resource_id").try_cast("bigint").alias("_t_order")).alias("_rec"))
+    live = F.col("_rec._t_expires") > F.col("requested_at")
+    best = F.max_by("_rec", F.struct(live, "_rec._t_created", "_rec._t_expires", F.coalesce("_rec._t_order", F.lit(0))))
+    return (requests.select("request_seq", "requested_at", "tenant_id", "idempotency_key")
+            .join(k, ["tenant_id", "idempotency_key"]).groupBy("request_seq").agg(best.alias("_rec"))
+            .select("request_seq", "_rec.*"))
+
+
 @dataclass
 class CreationResult:
     """Decisions of a creation batch and the rows it adds or changes."""
@@ -259,13 +271,11 @@ def _decide_creation(requests: DataFrame, products: DataFrame, pre_error: Column
                      neg_discount: Column, keyed: bool, stock_error: str, ttl_hours: int,
                      entangled: DataFrame | None) -> DataFrame:
     """Decisions (request_seq, outcome, error_code, replay_of, replay_order_id)."""
-    could_create = pre_error.isNull() & mid_error.isNull() & ~F.coalesce(neg_discount, F.lit(False))
-    if keyed:
-        could_create = could_create & F.col("_t_created").isNull()
     reaches_stock = pre_error.isNull() & mid_error.isNull()
     if keyed:
         reaches_stock = reaches_stock & ~F.coalesce(F.col("_t_expires") > F.col("requested_at"), F.lit(False))
-    contended = contended_products(request_lines(requests.filter(could_create)), products)
+    # A request that fails a later rule takes no stock, but it must still ask for no more than is left.
+    contended = contended_products(request_lines(requests.filter(reaches_stock)), products)
     folded_seqs = _touching(requests.filter(reaches_stock), contended)
     if entangled is not None:
         folded_seqs = folded_seqs.unionByName(entangled).distinct()
@@ -415,7 +425,7 @@ def create_orders_idempotent(commands: DataFrame, customers: DataFrame, products
     ``ttl_hours``; a rejected one stores nothing and takes no stock.
     """
     requests = _facts(requests_of(commands, "CREATE"), customers, products, same_tenant=True)
-    requests = requests.join(latest_key_records(keys), ["tenant_id", "idempotency_key"], "left").checkpoint(eager=True)
+    requests = requests.join(stored_key_records(requests, keys), "request_seq", "left").checkpoint(eager=True)
     pre_error = F.when(F.col("_invalid_lines"), "INVALID_LINES")
     mid_error = (
         F.when(~F.col("_customer_ok"), "52002")
@@ -553,9 +563,11 @@ class PaymentResult:
     decisions: DataFrame
     payments: DataFrame
     orders: DataFrame
+    history: DataFrame
 
 
-def register_payments(commands: DataFrame, orders: DataFrame, items: DataFrame, payments: DataFrame) -> PaymentResult:
+def register_payments(commands: DataFrame, orders: DataFrame, items: DataFrame, payments: DataFrame,
+                      actor: str = "payment-service") -> PaymentResult:
     """Apply payment attempts in request order per order.
 
     First failure wins: 50010 order missing, CANCELLED or without lines;
@@ -598,7 +610,16 @@ def register_payments(commands: DataFrame, orders: DataFrame, items: DataFrame,
         F.max_by("status_after", "request_seq").alias("status_after"))
     new_orders = orders.join(final_status, "order_id", "left").withColumn(
         "status", F.coalesce(F.col("status_after"), F.col("status"))).drop("status_after")
-    return PaymentResult(decisions=decisions, payments=new_payments, orders=new_orders)
+    # An order turns PAID with the payment that settles it, unless it was PAID before.
+    settled = (decisions.filter((F.col("outcome") == ACCEPTED) & (F.col("status_after") == "PAID"))
+               .groupBy("order_id").agg(F.min("request_seq").alias("request_seq")))
+    history = (settled.join(attempts.select("request_seq", "requested_at"), "request_seq")
+               .join(state.select("order_id", "_status"), "order_id").filter(~F.col("_status").eqNullSafe("PAID")).select(
+        stable_uuid("history-paid", "request_seq").alias("history_id"), "order_id",
+        F.col("_status").alias("from_status"), F.lit("PAID").alias("to_status"),
+        F.col("requested_at").alias("changed_at"), F.lit(actor).alias("changed_by"),
+        stable_uuid("order-paid", "request_seq").alias("correlation_id"), F.lit(None).cast("string").alias("reason")))
+    return PaymentResult(decisions=decisions, payments=new_payments, orders=new_orders, history=history)
 
 
 # --------------------------------------------------------------------------

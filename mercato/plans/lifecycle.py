@@ -1,7 +1,7 @@
 """Order-lifecycle jobs over the command log, writing their effects.
 
 Each job decides a batch of commands and writes every table it changes
-under ``<out>/<table>/batch_id=<batch>`` in overwrite mode, so rerunning a
+under ``<out>/<table>/batch_id=<batch>-<job>`` in overwrite mode, so rerunning a
 batch replaces its own output and changes nothing else.
 """
 
@@ -71,7 +71,7 @@ def create_orders(spark: SparkSession, root: str, out_root: str | None = None,
     t = Tables(spark, root)
     result = lifecycle.create_orders(t.order_command, t.shopper, t.product, t.sales_order, t.order_item,
                                      t.stock_movement)
-    write_effects(out_root or work_path(spark, "create_orders"), batch_id, _creation_tables(result))
+    write_effects(out_root or work_path(spark, "create_orders"), f"{batch_id}-create", _creation_tables(result))
     return result.decisions
 
 
@@ -81,7 +81,7 @@ def create_orders_idempotent(spark: SparkSession, root: str, out_root: str | Non
     t = Tables(spark, root)
     result = lifecycle.create_orders_idempotent(
         t.order_command, t.shopper, t.product, t.idempotency_key, t.sales_order, t.order_item, t.stock_movement)
-    write_effects(out_root or work_path(spark, "create_orders_idempotent"), batch_id, _creation_tables(result))
+    write_effects(out_root or work_path(spark, "create_orders_idempotent"), f"{batch_id}-create", _creation_tables(result))
     return result.decisions
 
 
@@ -91,8 +91,10 @@ def register_payments(spark: SparkSession, root: str, out_root: str | None = Non
     t = Tables(spark, root)
     result = lifecycle.register_payments(t.order_command, t.sales_order, t.order_item, t.payment)
     decisions = result.decisions
-    write_effects(out_root or work_path(spark, "register_payments"), batch_id,
-                  {"payment_decisions": decisions, "payment": result.payments, "sales_order": result.orders})
+    paid = decisions.filter(F.col("outcome") == "ACCEPTED").select("order_id").distinct()
+    write_effects(out_root or work_path(spark, "register_payments"), f"{batch_id}-pay", {
+        "payment_decisions": decisions, "payment": result.payments, "order_status_history": result.history,
+        "sales_order": result.orders.join(paid, "order_id", "left_semi")})
     return decisions
 
 
@@ -102,8 +104,9 @@ def cancel_orders(spark: SparkSession, root: str, out_root: str | None = None,
     t = Tables(spark, root)
     result = lifecycle.cancel_orders(t.order_command, t.sales_order, t.order_item, t.product, t.stock_movement)
     decisions = _stable(result.decisions)
-    write_effects(out_root or work_path(spark, "cancel_orders"), batch_id, {
-        "cancel_decisions": decisions, "sales_order": result.orders, "stock_movement": result.movements,
+    gone = decisions.filter(F.col("outcome") == "CANCELLED").select("order_id").distinct()
+    write_effects(out_root or work_path(spark, "cancel_orders"), f"{batch_id}-cancel", {
+        "cancel_decisions": decisions, "sales_order": result.orders.join(gone, "order_id", "left_semi"), "stock_movement": result.movements,
         "product": result.products, "order_status_history": result.history, "outbox_event": result.outbox})
     return decisions
 
@@ -119,12 +122,13 @@ def assign_order_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
-    """History rows of every order change made by creating and cancelling over the command log."""
+    """History rows of every order change made by creating, paying and cancelling over the command log."""
     t = Tables(spark, root)
     created = lifecycle.create_orders_idempotent(
         t.order_command, t.shopper, t.product, t.idempotency_key, t.sales_order, t.order_item, t.stock_movement)
     cancelled = lifecycle.cancel_orders(t.order_command, t.sales_order, t.order_item, t.product, t.stock_movement)
-    return lifecycle.status_transitions(created.history, cancelled.history)
+    paid = lifecycle.register_payments(t.order_command, t.sales_order, t.order_item, t.payment)
+    return lifecycle.status_transitions(created.history, paid.history, cancelled.history)
 
 
 def claim_outbox_batch(spark: SparkSession, root: str, out_root: str | None = None,
@@ -141,7 +145,3 @@ def expired_idempotency_keys(spark: SparkSession, root: str, out_path: str | Non
     expired, kept = lifecycle.expired_keys(Tables(spark, root).idempotency_key, AS_OF)
     kept.write.mode("overwrite").parquet(out_path or work_path(spark, "idempotency_key"))
     return expired.select("tenant_id", "idempotency_key", "created_at", "expires_at")
-
-
-def order_decision_columns(df: DataFrame) -> DataFrame:
-    return df.select("request_seq", "outcome", "error_code", F.col("order_id").cast("bigint"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.session import work_path
+from mercato.sources.sinks import table_exists
 from mercato.streaming import commands, jobs
 from mercato.streaming.sources import read_table_stream
 
@@ -43,11 +44,9 @@ def stream_idempotency(spark: SparkSession, root: str, work: str | None = None)
     jobs.run_idempotency(read_table_stream(spark, root, "order_command"), f"{base}/labels", f"{base}/checkpoint")
     keyed = spark.read.parquet(f"{base}/labels/keyed").select(*[f.name for f in jobs.LABEL_SCHEMA.fields])
     unkeyed_path = f"{base}/labels/unkeyed"
-    try:
-        unkeyed = spark.read.parquet(unkeyed_path).select(*[f.name for f in jobs.LABEL_SCHEMA.fields])
-        return keyed.unionByName(unkeyed)
-    except Exception:  # no command without a key was ever seen
+    if not table_exists(spark, unkeyed_path):  # no command without a key was ever seen
         return keyed
+    return keyed.unionByName(spark.read.parquet(unkeyed_path).select(*[f.name for f in jobs.LABEL_SCHEMA.fields]))
 
 
 def stream_order_commands(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

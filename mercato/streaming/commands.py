@@ -2,8 +2,9 @@
 
 Order state is the raw tables plus the changes written by earlier
 micro-batches (new rows, status changes, stock movements).  Every change is
-written under its micro-batch id, so a batch replayed after a restart
-rewrites its own changes.  Stock freed by a cancellation is available from
+written under its micro-batch id and stage.  A stage reads only what earlier
+batches and stages wrote, so a batch replayed after a restart decides as it
+did before and rewrites its own changes.  Stock freed by a cancellation is available from
 the next micro-batch on.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import lifecycle
-from mercato.sources.sinks import _table_exists, append_batch
+from mercato.sources.sinks import table_exists, append_batch
 from mercato.sources.tables import Tables
 from mercato.streaming.sources import run_available
 
@@ -21,18 +22,24 @@ STAGES = ("1-create", "2-pay", "3-cancel")
 
 
 class OrderState:
-    """Current order state: raw tables under ``base_root`` plus changes under ``state_root``."""
+    """Order state: raw tables under ``base_root`` plus changes under ``state_root``.
 
-    def __init__(self, spark: SparkSession, base_root: str, state_root: str):
+    With ``before``, only the changes of earlier batches and stages count.
+    """
+
+    def __init__(self, spark: SparkSession, base_root: str, state_root: str, before: str | None = None):
+        self.before = before
         self.spark = spark
         self.base = Tables(spark, base_root)
         self.root = state_root.rstrip("/")
 
     def changes(self, name: str, like: DataFrame | None = None) -> DataFrame | None:
         path = f"{self.root}/{name}"
-        if not _table_exists(self.spark, path):
+        if not table_exists(self.spark, path):
             return None
         df = self.spark.read.parquet(path)
+        if self.before is not None:
+            df = df.where(F.col("batch_id") < self.before)
         return df.select(*like.columns) if like is not None else df
 
     def _with_changes(self, base: DataFrame, name: str) -> DataFrame:
@@ -83,7 +90,10 @@ def apply_commands(batch: DataFrame, batch_id: int, base_root: str, state_root:
         if df is not None:
             append_batch(df, f"{root}/{name}", f"{batch_id:012d}-{stage}")
 
-    state = OrderState(spark, base_root, state_root)
+    def state_at(stage: str) -> OrderState:
+        return OrderState(spark, base_root, state_root, before=f"{batch_id:012d}-{stage}")
+
+    state = state_at(STAGES[0])
     created = lifecycle.create_orders_idempotent(batch, state.base.shopper, state.products(), state.keys(),
                                                  state.orders(), state.items(), state.movements())
     decisions = created.decisions
@@ -94,7 +104,7 @@ def apply_commands(batch: DataFrame, batch_id: int, base_root: str, state_root:
                      ("outbox_event", created.outbox), ("order_status_history", created.history)):
         put(name, df, STAGES[0])
 
-    state = OrderState(spark, base_root, state_root)
+    state = state_at(STAGES[1])
     paid = lifecycle.register_payments(batch, state.orders(), state.items(), state.payments())
     pay_decisions = paid.decisions
     put("decisions", pay_decisions.select("request_seq", F.lit("PAY").alias("command_type"), "outcome",
@@ -102,10 +112,11 @@ def apply_commands(batch: DataFrame, batch_id: int, base_root: str, state_root:
     accepted = paid.payments.join(pay_decisions.filter(F.col("outcome") == "ACCEPTED").select("order_id").distinct(),
                                   "order_id", "left_semi")
     put("payment", accepted, STAGES[1])
+    put("order_status_history", paid.history, STAGES[1])
     put("order_status", pay_decisions.filter(F.col("outcome") == "ACCEPTED").select(
         "order_id", F.col("status_after").alias("status"), "request_seq"), STAGES[1])
 
-    state = OrderState(spark, base_root, state_root)
+    state = state_at(STAGES[2])
     cancelled = lifecycle.cancel_orders(batch, state.orders(), state.items(), state.products(), state.movements())
     cancel_decisions = cancelled.decisions.checkpoint(eager=True)
     put("decisions", cancel_decisions.select("request_seq", F.lit("CANCEL").alias("command_type"), "outcome",

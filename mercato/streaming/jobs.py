@@ -134,11 +134,16 @@ def run_daily_sales(orders: DataFrame, items: DataFrame, snapshot_path: str, bro
     common = [F.col("order_id").cast("bigint").alias("order_id")]
     o = orders.select(F.lit("o").alias("kind"), *common, F.to_date("order_date").alias("order_day"),
                       tenant_or_default("tenant_id").alias("tenant_id"), "customer_id", "status", "discount_amount",
-                      F.lit(None).cast("int").alias("quantity"), F.lit(None).cast(MONEY).alias("unit_price"))
+                      F.lit(None).cast("int").alias("quantity"), F.lit(None).cast(MONEY).alias("unit_price"),
+                      # The version that arrives last wins; within a micro-batch, the later step of an order's life.
+                      F.struct(F.current_timestamp().alias("arrived"),
+                               F.coalesce(F.array_position(F.lit(["PENDING", "PAID", "SHIPPED", "CANCELLED"]), F.col("status")),
+                                          F.lit(0)).alias("step")).alias("version"))
     i = line_stream.select(F.lit("i").alias("kind"), *common, F.lit(None).cast("date").alias("order_day"),
                            F.lit(None).cast("bigint").alias("tenant_id"), F.lit(None).cast("bigint").alias("customer_id"),
                            F.lit(None).cast("string").alias("status"), F.lit(None).cast(MONEY).alias("discount_amount"),
-                           "quantity", "unit_price")
+                           "quantity", "unit_price",
+                           F.lit(None).cast("struct<arrived:timestamp,step:bigint>").alias("version"))
     # Keyed state, one row per order, kept by a streaming aggregation on the
     # JVM: the order's own fields (orders are unique by id) and its running
     # line totals (lines are already distinct).
@@ -146,9 +151,8 @@ def run_daily_sales(orders: DataFrame, items: DataFrame, snapshot_path: str, bro
     facts = (
         o.unionByName(i).groupBy("order_id").agg(
             F.max(F.when(F.col("kind") == "o", True)).alias("has_order"),
-            F.max("order_day").alias("order_day"), F.max("tenant_id").alias("tenant_id"),
-            F.max("customer_id").alias("customer_id"), F.max("status").alias("status"),
-            F.max("discount_amount").alias("discount_amount"),
+            *[F.max_by(name, "version").alias(name)
+              for name in ("order_day", "tenant_id", "customer_id", "status", "discount_amount")],
             F.sum(F.when(is_line, F.col("quantity").cast("decimal(10,0)") * F.col("unit_price"))).alias("gross"),
             F.sum(F.when(is_line, F.col("quantity"))).cast("bigint").alias("units"),
             F.count(F.when(is_line, True)).alias("line_count"))
@@ -197,9 +201,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_daily_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    return spark.read.parquet(snapshot_path).select(
-        "snapshot_date", F.col("tenant_id").cast("bigint").alias("tenant_id"), "gross_revenue", "discount_amount",
-        "net_revenue", "orders", "customers", "units")
+    """The snapshot's current rows; none while no order counts."""
+    return spark.read.schema(
+        "snapshot_date date, tenant_id bigint, gross_revenue decimal(19,4), discount_amount decimal(19,4), "
+        "net_revenue decimal(19,4), orders bigint, customers bigint, units bigint").parquet(snapshot_path)
 
 
 # --------------------------------------------------------------------------
@@ -221,9 +226,6 @@ KEY_STATE = T.StructType([
 def _label_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Label one key's requests in request order; the first stores (hash, expiry) in state."""
     tenant, idem_key = key
-    if state.hasTimedOut:
-        state.remove()
-        return
     rows = pd.concat(list(batches)).sort_values("request_seq")
     current = state.get if state.exists else None
     out = []
@@ -240,27 +242,23 @@ def _label_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
             label = "EXPIRED"
         out.append((int(r.request_seq), int(tenant), idem_key, label))
     state.update(current)
-    # Forget the key once the watermark passes its expiry: it is new again.
-    expiry_ms = int(pd.Timestamp(current[1]).timestamp() * 1000)
-    state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame(out, columns=[f.name for f in LABEL_SCHEMA.fields])
 
 
-def idempotency_labels(commands: DataFrame, ttl_hours: int = 24, delay: str = "48 hours") -> DataFrame:
+def idempotency_labels(commands: DataFrame, ttl_hours: int = 24) -> tuple[DataFrame, DataFrame]:
     """NEW / REPLAY / CONFLICT / EXPIRED per creation request, keeping hash and expiry per key.
 
-    ``requested_at`` is a UTC ``timestamp_ntz``; the watermark needs a
-    ``timestamp``, so it is cast under the session's UTC time zone.  Rows later than ``delay`` behind the
-    watermark may be dropped, so size it for the source and relabel
-    backfills with the batch job.  Requests without a key are always NEW.
+    State keeps every key, so a request is labelled however late it arrives;
+    use the RocksDB state store for long logs.  Requests without a key are
+    always NEW.
     """
     creates = commands.filter(F.col("command_type") == "CREATE").dropDuplicates(["request_seq"]).select(
         "request_seq", F.col("tenant_id").cast("bigint").alias("tenant_id"), "idempotency_key", "request_hash",
         F.col("requested_at").cast("timestamp").alias("event_time"),
         F.lit(ttl_hours).alias("ttl_hours"))
-    keyed = creates.filter(F.col("idempotency_key").isNotNull()).withWatermark("event_time", delay)
+    keyed = creates.filter(F.col("idempotency_key").isNotNull())
     labelled = keyed.groupBy("tenant_id", "idempotency_key").applyInPandasWithState(
-        _label_group, LABEL_SCHEMA, KEY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        _label_group, LABEL_SCHEMA, KEY_STATE, "append", GroupStateTimeout.NoTimeout)
     unkeyed = creates.filter(F.col("idempotency_key").isNull()).select(
         "request_seq", "tenant_id", "idempotency_key", F.lit("NEW").alias("label"))
     return labelled, unkeyed

@@ -8,11 +8,15 @@ from mercato.sources.schemas import TABLES
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` under ``root`` (``<name>.parquet`` or ``<name>/``) with its declared schema."""
+    """Stream the files of table ``name`` under ``root`` with its declared schema.
+
+    ``<name>.parquet`` may be one file or a folder of part files.
+    """
     reader = spark.readStream.schema(TABLES[name].schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").option("recursiveFileLookup", "true").parquet(root)
+    # A pattern, because a stream can't start from the path of a single file.
+    return reader.parquet(f"{root}/{name}[.]parquet")
 
 
 def run_available(query_builder, checkpoint: str):

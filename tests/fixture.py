@@ -1,6 +1,6 @@
-"""A small shop built by the tests: 5 products, 4 customers, 6 orders and 10 lines.
+"""A small garden shop built by the tests: 6 products, 4 customers, 8 orders and 12 lines.
 
-All names, SKUs and emails are made up for the tests.
+All rows are made up for the tests.
 """
 
 from __future__ import annotations
@@ -9,24 +9,29 @@ import datetime as dt
 from decimal import Decimal as D
 
 PRODUCTS = [  # product_id, category_id, unit_price, opening stock, reorder level
-    (1, 1, D("6499.90"), 12, 3),
-    (2, 1, D("4299.90"), 8, 2),
-    (3, 2, D("449.90"), 30, 8),
-    (4, 2, D("189.90"), 45, 10),
-    (5, 3, D("2299.90"), 15, 4),
+    (1, 1, D("12.50"), 40, 5),
+    (2, 2, D("80"), 10, 2),
+    (3, 1, D("5"), 200, 50),
+    (4, 3, D("30"), 25, 4),
+    (5, 2, D("200"), 6, 1),
+    (6, 4, D("2"), 500, 100),
 ]
 ORDERS = [  # order_id, customer_id, order_date, status, discount
-    (1, 1, dt.datetime(2026, 6, 10, 13, 0), "PAID", D("100")),
-    (2, 2, dt.datetime(2026, 6, 18, 15, 30), "SHIPPED", D("0")),
-    (3, 1, dt.datetime(2026, 7, 3, 10, 15), "SHIPPED", D("50")),
-    (4, 3, dt.datetime(2026, 7, 21, 17, 40), "PAID", D("0")),
-    (5, 4, dt.datetime(2026, 8, 5, 9, 20), "CANCELLED", D("0")),
-    (6, 2, dt.datetime(2026, 8, 17, 14, 10), "PAID", D("25")),
+    (1, 3, dt.datetime(2026, 2, 4, 9, 0), "PAID", D("5")),
+    (2, 1, dt.datetime(2026, 2, 14, 11, 45), "SHIPPED", D("0")),
+    (3, 2, dt.datetime(2026, 2, 27, 16, 5), "PENDING", D("0")),
+    (4, 1, dt.datetime(2026, 3, 2, 8, 30), "PAID", D("10")),
+    (5, 4, dt.datetime(2026, 3, 15, 20, 10), "PAID", D("0")),
+    (6, 3, dt.datetime(2026, 4, 1, 12, 0), "CANCELLED", D("0")),
+    (7, 4, dt.datetime(2026, 5, 9, 7, 55), "SHIPPED", D("20")),
+    (8, 1, dt.datetime(2026, 5, 20, 18, 25), "PAID", D("0")),
 ]
 LINES = [  # order_id, product_id, quantity
-    (1, 1, 1), (1, 4, 1), (2, 3, 2), (2, 5, 1), (3, 2, 1), (3, 3, 1), (4, 5, 2), (5, 4, 3), (6, 3, 1), (6, 4, 2),
+    (1, 1, 4), (1, 3, 8), (2, 5, 1), (3, 2, 1), (4, 4, 3), (4, 6, 25), (5, 2, 3), (6, 1, 1), (7, 5, 2), (7, 3, 4),
+    (8, 1, 2), (8, 6, 6),
 ]
-AS_OF = dt.datetime(2026, 9, 1)
+STOCK_AFTER_SALES = {1: 34, 2: 7, 3: 188, 4: 22, 5: 3, 6: 469}
+AS_OF = dt.datetime(2026, 6, 1)
 
 ORDER_SCHEMA = ("order_id bigint, customer_id bigint, order_date timestamp_ntz, status string, "
                 "discount_amount decimal(19,4), notes string, tenant_id bigint")
@@ -50,9 +55,8 @@ def items(spark, lines=LINES):
 
 
 def products(spark, stock_after_sales: bool = False):
-    after = {1: 11, 2: 7, 3: 26, 4: 42, 5: 12}
     return spark.createDataFrame(
-        [(p, c, f"SKU-{p}", f"Product {p}", u, after[p] if stock_after_sales else s, r, 1)
+        [(p, c, f"SKU-{p}", f"Product {p}", u, STOCK_AFTER_SALES[p] if stock_after_sales else s, r, 1)
          for p, c, u, s, r in PRODUCTS], PRODUCT_SCHEMA)
 
 

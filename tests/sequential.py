@@ -87,7 +87,7 @@ def create_model(root: str, keyed: bool) -> dict[int, tuple]:
         if key is not None:
             recs = records.get((tenant, key), [])
             if recs:
-                rec = max(recs, key=lambda x: (x[0], x[1], x[2] if isinstance(x[2], int) else -1))
+                rec = max(recs, key=lambda x: (x[1] > r["requested_at"], x[0], x[1], x[2] if isinstance(x[2], int) else -1))
                 if rec[1] > r["requested_at"]:
                     h = _none(r["request_hash"])
                     if h is not None and bytes(h) == rec[3]:

@@ -31,11 +31,11 @@ def test_forecast_matches_a_hand_computed_weighted_average(spark):
     movements = spark.createDataFrame(rows, "movement_id bigint, product_id bigint, order_id bigint, "
                                             "movement_type string, quantity int, occurred_at timestamp_ntz, "
                                             "reason string")
-    daily = forecast.daily_out_demand(movements, dt.datetime(2026, 9, 1), AS_OF)
-    got = forecast.weighted_forecast(daily, AS_OF, 7.0, 120).collect()[0].forecast
-    total = sum(0.5 ** (a / 7.0) for a in range(120))
+    daily = forecast.daily_out_demand(movements, AS_OF)
+    got = forecast.weighted_forecast(daily, AS_OF, 7.0).collect()[0].forecast
+    total = sum(0.5 ** (a / 7.0) for a in range(2000))
     assert abs(got - (2 * 1.0 + 4 * 0.5 ** (7 / 7.0)) / total) < 1e-12
-    flat = forecast.weighted_forecast(daily, AS_OF, forecast.FLAT, 120).collect()[0].forecast
+    flat = forecast.weighted_forecast(daily, AS_OF, forecast.FLAT).collect()[0].forecast
     assert abs(flat - 6 / 30) < 1e-12
 
 

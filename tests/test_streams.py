@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal as D
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -11,8 +13,9 @@ import pytest
 from mercato.operators import lifecycle
 from mercato.plans import reference_sql, streams
 from mercato.sources.tables import Tables
-from mercato.streaming import jobs
+from mercato.streaming import commands, jobs
 from mercato.streaming.sources import read_table_stream
+from tests import fixture as fx
 from tests.compare import assert_same_rows, duck_connection
 from tests.conftest import data_dir
 
@@ -41,8 +44,10 @@ def _split(root: str, name: str, out: str, column: str, cut) -> None:
 
 
 def _stage(src: str, name: str, dst: str, part: str) -> None:
-    os.makedirs(dst, exist_ok=True)
-    os.link(os.path.join(src, f"{name}-{part}.parquet"), os.path.join(dst, f"{name}-{part}.parquet"))
+    """Add one file to the folder that holds table ``name``."""
+    folder = os.path.join(dst, f"{name}.parquet")
+    os.makedirs(folder, exist_ok=True)
+    os.link(os.path.join(src, f"{name}-{part}.parquet"), os.path.join(folder, f"{part}.parquet"))
 
 
 def test_daily_sales_stream_survives_restart_with_late_rows(spark, tmp_path):
@@ -96,3 +101,31 @@ def test_command_stream_creations_equal_batch_creations(spark, tmp_path):
            for r in streams.stream_order_commands(spark, root, work=str(tmp_path)).filter(
                "command_type = 'CREATE'").collect()}
     assert got == expected
+
+
+def test_daily_sales_stream_follows_an_order_through_its_states(spark, tmp_path):
+    # A made-up order that is paid and later cancelled.
+    live, work = str(tmp_path / "live"), str(tmp_path / "work")
+    day = dt.datetime(2026, 2, 4, 9)
+    fx.items(spark, [(1, 1, 4)]).write.parquet(f"{live}/order_item.parquet")
+    revenue = []
+    for status in ("PENDING", "PAID", "CANCELLED"):
+        fx.orders(spark, [(1, 3, day, status, D("5"))]).write.mode("append").parquet(f"{live}/sales_order.parquet")
+        jobs.run_daily_sales(read_table_stream(spark, live, "sales_order"), read_table_stream(spark, live, "order_item"),
+                             f"{work}/snapshot", f"{work}/bronze", f"{work}/checkpoint")
+        revenue.append([r.net_revenue for r in jobs.read_daily_snapshot(spark, f"{work}/snapshot").collect()])
+    assert revenue == [[], [D("45")], []]
+
+
+def test_replayed_command_batch_changes_nothing(spark, tmp_path):
+    root, state = data_dir("odd"), str(tmp_path / "state")
+    batch = Tables(spark, root).order_command
+
+    def written() -> dict:
+        return {name: sorted(map(str, spark.read.parquet(f"{state}/{name}").collect()))
+                for name in ("decisions", "sales_order", "order_item", "payment", "stock_movement")}
+
+    commands.apply_commands(batch, 0, root, state)
+    once = written()
+    commands.apply_commands(batch, 0, root, state)
+    assert written() == once

@@ -19,26 +19,24 @@ def _by(rows, key):
 
 def test_monthly_sales(spark):
     rows = analytics.monthly_sales(fx.orders(spark), fx.items(spark)).collect()
-    got = {str(r.month_start): (r.orders, r.customers, r.net_revenue, r.units_sold) for r in rows}
-    assert got == {"2026-06-01": (2, 2, D("9789.50"), 5), "2026-07-01": (2, 2, D("9299.60"), 4),
-                   "2026-08-01": (1, 1, D("804.70"), 3)}
+    got = {str(r.month_start): (r.orders, r.customers, r.net_revenue) for r in rows}
+    assert got == {"2026-02-01": (2, 2, D("285")), "2026-03-01": (2, 2, D("370")), "2026-05-01": (2, 2, D("437"))}
+    assert {r.month_start.month: r.units_sold for r in rows} == {2: 13, 3: 31, 5: 14}
 
 
 def test_rfm_pareto_and_clv_by_customer(spark):
     o, i, c = fx.orders(spark), fx.items(spark), fx.customers(spark)
     rfm = _by(analytics.customer_rfm(o, i, c, fx.AS_OF).collect(), "customer_id")
-    assert set(rfm) == {1, 2, 3}
-    assert [(rfm[k].recency_days, rfm[k].frequency, rfm[k].monetary) for k in (1, 3, 2)] == [
-        (60, 2, D("11289.60")), (42, 1, D("4599.80")), (15, 2, D("4004.40"))]
-    assert [(rfm[k].recency_score, rfm[k].frequency_score, rfm[k].monetary_score) for k in (1, 3, 2)] == [
-        (1, 2, 3), (2, 1, 2), (3, 3, 1)]
-    pareto = _by(analytics.customer_pareto(o, i, c).collect(), "customer_id")
-    assert set(pareto) == {1, 2, 3}
-    assert [round(pareto[k].cumulative_share, 6) for k in (1, 3, 2)] == [0.567493, 0.798711, 1.0]
+    assert {k: (r.recency_days, r.frequency, r.monetary) for k, r in rfm.items()} == {
+        1: (12, 3, D("367")), 3: (117, 1, D("85")), 4: (23, 2, D("640"))}
+    assert {k: (r.recency_score, r.frequency_score, r.monetary_score) for k, r in rfm.items()} == {
+        1: (3, 3, 2), 3: (1, 1, 1), 4: (2, 2, 3)}
+    pareto = {r.customer_id: round(r.cumulative_share, 6) for r in analytics.customer_pareto(o, i, c).collect()}
+    assert pareto == {4: 0.586081, 1: 0.922161}
     clv = _by(analytics.customer_clv(o, i, c).collect(), "customer_id")
-    assert [(round(clv[k].avg_ticket, 2), clv[k].active_days, round(clv[k].estimated_annual_clv, 2),
-             clv[k].revenue_percentile) for k in (1, 3, 2)] == [
-        (5644.80, 24, 171696.00, 1.0), (4599.80, 1, 1678927.00, 0.5), (2002.20, 61, 23960.75, 0.0)]
+    assert {k: (round(r.avg_ticket, 2), r.active_days, round(r.estimated_annual_clv, 2), r.revenue_percentile)
+            for k, r in clv.items()} == {
+        1: (122.33, 96, 1395.36, 0.5), 3: (85.0, 1, 31025.0, 0.0), 4: (320.0, 56, 4171.43, 1.0)}
 
 
 def test_product_month_ranking(spark):
@@ -46,27 +44,27 @@ def test_product_month_ranking(spark):
     got = {(r.month_start.month, r.product_id): (r.units, r.revenue, r.revenue_rank, round(r.revenue_share, 6),
                                                  r.previous_revenue, r.mom_growth) for r in rows}
     assert got == {
-        (6, 1): (1, D("6499.90"), 1, 0.657253, None, None), (6, 5): (1, D("2299.90"), 2, 0.23256, None, None),
-        (6, 3): (2, D("899.80"), 3, 0.090985, None, None), (6, 4): (1, D("189.90"), 4, 0.019202, None, None),
-        (7, 5): (2, D("4599.80"), 1, 0.491978, D("2299.90"), 1.0), (7, 2): (1, D("4299.90"), 2, 0.459902, None, None),
-        (7, 3): (1, D("449.90"), 3, 0.04812, D("899.80"), -0.5), (8, 3): (1, D("449.90"), 1, 0.542244, D("449.90"), 0.0),
-        (8, 4): (2, D("379.80"), 2, 0.457756, D("189.90"), 1.0)}
+        (2, 5): (1, D("200"), 1, 0.689655, None, None), (2, 1): (4, D("50"), 2, 0.172414, None, None),
+        (2, 3): (8, D("40"), 3, 0.137931, None, None), (3, 2): (3, D("240"), 1, 0.631579, None, None),
+        (3, 4): (3, D("90"), 2, 0.236842, None, None), (3, 6): (25, D("50"), 3, 0.131579, None, None),
+        (5, 5): (2, D("400"), 1, 0.875274, D("200"), 1.0), (5, 1): (2, D("25"), 2, 0.054705, D("50"), -0.5),
+        (5, 3): (4, D("20"), 3, 0.043764, D("40"), -0.5), (5, 6): (6, D("12"), 4, 0.026258, D("50"), -0.76)}
 
 
 def test_abc_classes_and_stock_cover(spark):
     o, i = fx.orders(spark), fx.items(spark)
     abc = _by(analytics.product_abc(o, i, fx.products(spark)).collect(), "product_id")
     assert {k: (r.units, r.revenue, round(r.cumulative_share, 6), r.abc_class) for k, r in abc.items()} == {
-        5: (3, D("6899.70"), 0.343802, "A"), 1: (1, D("6499.90"), 0.667683, "A"), 2: (1, D("4299.90"), 0.881941, "B"),
-        3: (4, D("1799.60"), 0.971613, "C"), 4: (3, D("569.70"), 1.0, "C")}
+        5: (3, D("600"), 0.532387, "A"), 2: (3, D("240"), 0.745342, "A"), 4: (3, D("90"), 0.8252, "B"),
+        1: (6, D("75"), 0.891748, "B"), 6: (31, D("62"), 0.946761, "B"), 3: (12, D("60"), 1.0, "C")}
     moves = ledger.derive_stock_movements(o, i).select(
         "order_item_id", "product_id", "order_id", "movement_type", "quantity", "occurred_at").withColumnRenamed(
         "order_item_id", "movement_id")
     cover = _by(analytics.inventory_coverage(fx.products(spark, stock_after_sales=True), moves, fx.AS_OF).collect(),
                 "product_id")
     assert {k: (r.days_of_cover, r.inventory_health) for k, r in cover.items()} == {
-        1: (None, "NO_DEMAND"), 2: (None, "NO_DEMAND"), 5: (None, "NO_DEMAND"), 3: (780.0, "HEALTHY"),
-        4: (630.0, "HEALTHY")}
+        1: (510.0, "HEALTHY"), 2: (None, "NO_DEMAND"), 3: (1410.0, "HEALTHY"), 4: (None, "NO_DEMAND"),
+        5: (45.0, "HEALTHY"), 6: (2345.0, "HEALTHY")}
     assert analytics.reorder_candidates(fx.products(spark, stock_after_sales=True)).count() == 0
 
 
@@ -74,34 +72,34 @@ def test_cohorts_daily_sales_and_ledger(spark):
     o, i = fx.orders(spark), fx.items(spark)
     cohorts = {(str(r.cohort_month), r.month_number): (r.cohort_size, r.retention_rate)
                for r in analytics.cohort_retention(o).collect()}
-    assert cohorts == {("2026-06-01", 0): (2, D("1.0000")), ("2026-06-01", 1): (2, D("0.5000")),
-                       ("2026-06-01", 2): (2, D("0.5000")), ("2026-07-01", 0): (1, D("1.0000"))}
-    daily = analytics.daily_sales(o, i, dt.date(2026, 6, 1), dt.date(2026, 8, 31)).collect()
-    assert len(daily) == 5 and sum(r.net_revenue for r in daily) == D("19893.80")
-    payments = {r.order_id: (r.amount, r.method) for r in ledger.derive_payments(o, i).collect()}
-    assert {k: m for k, (_, m) in payments.items()} == {1: "PIX", 2: "CARD", 3: "PIX", 4: "CARD", 6: "CARD"}
+    assert cohorts == {("2026-02-01", 0): (2, D("1.0000")), ("2026-02-01", 1): (2, D("0.5000")),
+                       ("2026-02-01", 3): (2, D("0.5000")), ("2026-03-01", 0): (1, D("1.0000")),
+                       ("2026-03-01", 2): (1, D("1.0000"))}
+    daily = analytics.daily_sales(o, i, dt.date(2026, 2, 1), dt.date(2026, 5, 31)).collect()
+    assert len(daily) == 6 and sum(r.net_revenue for r in daily) == D("1092")
+    payments = {r.order_id: r.method for r in ledger.derive_payments(o, i).collect()}
+    assert payments == {1: "PIX", 2: "CARD", 4: "CARD", 5: "PIX", 7: "PIX", 8: "CARD"}
     moves = ledger.derive_stock_movements(o, i)
-    assert moves.count() == 9
+    assert moves.count() == 10
     stock = {r.product_id: r.stock_after for r in ledger.apply_stock_movements(
         fx.products(spark), moves.withColumnRenamed("order_item_id", "movement_id")).collect()}
-    assert stock == {1: 11, 2: 7, 3: 26, 4: 42, 5: 12}
+    assert stock == fx.STOCK_AFTER_SALES
     derived = ledger.derive_payments(o, i).withColumn("payment_id", F.col("order_id"))
     assert quality.overpaid_orders(o, i, derived).count() == 0
     assert quality.finalized_without_payment(o, derived).count() == 0
 
 
 def test_discount_spread_and_order_without_lines(spark):
-    # Made-up orders: order 7 has three lines and discount 10, order 8 has no lines.
-    rows = fx.ORDERS + [(7, 1, dt.datetime(2026, 6, 20), "PAID", D("10")),
-                        (8, 2, dt.datetime(2026, 9, 3), "PAID", D("0"))]
-    lines = fx.LINES + [(7, 1, 1), (7, 2, 1), (7, 3, 1)]
+    # Made-up orders: order 9 has three lines and discount 10, order 10 has no lines.
+    rows = fx.ORDERS + [(9, 1, dt.datetime(2026, 2, 20), "PAID", D("10")),
+                        (10, 3, dt.datetime(2026, 6, 3), "PAID", D("0"))]
+    lines = fx.LINES + [(9, 1, 1), (9, 2, 1), (9, 3, 1)]
     o, i = fx.orders(spark, rows), fx.items(spark, lines)
-    june = [r for r in analytics.monthly_sales(o, i).collect() if r.month_start.month == 6][0]
-    assert june.net_revenue == D("9789.50") + D("6499.90") + D("4299.90") + D("449.90") - D("10")
-    shares = [r.discount_share for r in order_ops.allocate_discount(o, i).filter("order_id = 7").collect()]
+    sales = {r.month_start.month: r.net_revenue for r in analytics.monthly_sales(o, i).collect()}
+    assert sales[2] == D("285") + D("97.50") - D("10") and 6 not in sales
+    shares = [r.discount_share for r in order_ops.allocate_discount(o, i).filter("order_id = 9").collect()]
     assert len(shares) == 3 and abs(sum(shares) - 10) < 1e-9
-    assert not [r for r in analytics.monthly_sales(o, i).collect() if r.month_start.month == 9]
-    assert [r for r in analytics.cohort_retention(o).collect() if r.cohort_month.month == 6 and r.month_number == 3]
+    assert [r for r in analytics.cohort_retention(o).collect() if r.cohort_month.month == 2 and r.month_number == 4]
 
 
 def test_tiles_of_seven_and_recency_across_midnight(spark):
@@ -181,35 +179,35 @@ def test_idempotent_creation_scenarios(spark):
     ], COMMAND_SCHEMA)
     result = lifecycle.create_orders_idempotent(cmds, fx.customers(spark), p, keys, existing)
     got = {r.request_seq: (r.outcome, r.error_code, r.order_id) for r in result.decisions.collect()}
-    assert got == {1: ("CREATED", None, 7), 2: ("REPLAY", None, 7), 3: ("REJECTED", "52001", None),
-                   4: ("REJECTED", "52004", None), 5: ("CREATED", None, 8), 6: ("REJECTED", "EXPIRED", None)}
+    assert got == {1: ("CREATED", None, 9), 2: ("REPLAY", None, 9), 3: ("REJECTED", "52001", None),
+                   4: ("REJECTED", "52004", None), 5: ("CREATED", None, 10), 6: ("REJECTED", "EXPIRED", None)}
     stock = {r.product_id: r.stock_quantity for r in result.products.collect()}
-    assert stock[1] == 11 - 2
+    assert stock[1] == 34 - 2
     assert result.outbox.count() == 2 and result.history.count() == 2 and result.keys.count() == 2
     labels = {r.request_seq: r.label for r in lifecycle.resolve_idempotency(cmds, keys).collect()}
     assert labels == {1: "NEW", 2: "REPLAY", 3: "CONFLICT", 4: "NEW", 5: "REPLAY", 6: "EXPIRED"}
 
 
 def test_create_then_cancel_restores_stock_with_two_events(spark):
-    # Made-up: customer 1 orders one unit of product 1 (stock 11), then cancels it.
+    # Made-up: customer 1 orders one unit of product 1 (stock 34), then cancels it.
     p = fx.products(spark, stock_after_sales=True)
     cmds = spark.createDataFrame([_create(1, [(1, 1)], key="k")], COMMAND_SCHEMA)
     created = lifecycle.create_orders_idempotent(cmds, fx.customers(spark), p,
                                                  spark.createDataFrame([], KEY_SCHEMA), fx.orders(spark))
-    assert {r.product_id: r.stock_quantity for r in created.products.collect()}[1] == 10
+    assert {r.product_id: r.stock_quantity for r in created.products.collect()}[1] == 33
     new_order = created.orders
     orders = fx.orders(spark).unionByName(new_order)
-    cancel = spark.createDataFrame([(2, T0, "CANCEL", 1, None, None, None, None, None, 7, None, None, None, "changed")],
+    cancel = spark.createDataFrame([(2, T0, "CANCEL", 1, None, None, None, None, None, 9, None, None, None, "changed")],
                                    COMMAND_SCHEMA)
     cancelled = lifecycle.cancel_orders(cancel, orders, created.items, created.products)
-    assert {r.product_id: r.stock_quantity for r in cancelled.products.collect()}[1] == 11
+    assert {r.product_id: r.stock_quantity for r in cancelled.products.collect()}[1] == 34
     events = created.outbox.unionByName(cancelled.outbox)
     assert quality.missing_lifecycle_events(cancelled.orders, events).count() == 0
     assert events.count() == 2
 
 
 def test_payment_and_cancellation_rules(spark):
-    # Made-up: order 9 is due 100 and gets 60, 60, 40; order 2 is shipped; order 5 is already cancelled.
+    # Made-up: order 9 is due 100 and gets 60, 60, 40; order 2 is shipped; order 6 is already cancelled.
     o = fx.orders(spark, fx.ORDERS + [(9, 1, T0, "PENDING", D("0"))])
     i = spark.createDataFrame([(99, 9, 4, 1, D("100"))], fx.ITEM_SCHEMA)
     pay = [(s, T0, "PAY", 1, None, None, None, None, None, 9, D(a), "PIX", None, None)
@@ -241,8 +239,9 @@ def test_outbox_claim_takes_under_ten_tries_only(spark):
 
 
 def test_json_payload_rule(spark):
-    df = spark.createDataFrame([("{}",), ("[1]",), ("1",), ("{",)], "p string")
-    assert [r.ok for r in df.select(is_json_document("p").alias("ok")).collect()] == [True, True, False, False]
+    df = spark.createDataFrame([("{}",), ("[1]",), ("1",), ("{",), ("{}{}",), ("{},{}",), ("[1] ",)], "p string")
+    assert [r.ok for r in df.select(is_json_document("p").alias("ok")).collect()] == [
+        True, True, False, False, False, False, True]
 
 
 def test_price_at_a_change_is_the_new_price(spark):
@@ -252,3 +251,32 @@ def test_price_at_a_change_is_the_new_price(spark):
                                     "valid_from timestamp_ntz, valid_to timestamp_ntz")
     lines = spark.createDataFrame([(1, 1, t1)], "order_item_id bigint, product_id bigint, order_date timestamp_ntz")
     assert governance.list_price_at(lines, history).collect()[0].list_price == D("6.0000")
+
+
+def test_stock_rule_comes_before_discount_and_expiry_and_live_keys_win(spark):
+    # Made-up requests on a stock of 8: too many with a negative discount, too many with an expired key,
+    # and one whose live key is older than an expired record of the same key.
+    p = spark.createDataFrame([(1, 1, "S1", "P1", D("5"), 8, 1, 1)], fx.PRODUCT_SCHEMA)
+    day = dt.timedelta(days=1)
+    keys = spark.createDataFrame([
+        ("old", 1, "CREATE_ORDER", "5", bytearray(b"h"), T0 - 2 * day, T0 - day),
+        ("two", 1, "CREATE_ORDER", "6", bytearray(b"h"), T0 - 2 * day, T0 + day),
+        ("two", 1, "CREATE_ORDER", "7", bytearray(b"h"), T0 - day, T0 - day / 2)], KEY_SCHEMA)
+    cmds = spark.createDataFrame([_create(1, [(1, 50)], discount=D("-1")), _create(2, [(1, 50)], key="old"),
+                                  _create(3, [(1, 1)], key="two"), _create(4, [(1, 1)], discount=D("-1"))], COMMAND_SCHEMA)
+    result = lifecycle.create_orders_idempotent(cmds, fx.customers(spark), p, keys, fx.orders(spark))
+    got = {r.request_seq: (r.outcome, r.error_code, r.order_id) for r in result.decisions.collect()}
+    assert got == {1: ("REJECTED", "52004", None), 2: ("REJECTED", "52004", None), 3: ("REPLAY", None, 6),
+                   4: ("REJECTED", "NEGATIVE_DISCOUNT", None)}
+
+
+def test_two_price_changes_leave_one_open_version(spark):
+    # Made-up price changes of one product.
+    t1, t2 = dt.datetime(2026, 6, 1), dt.datetime(2026, 7, 1)
+    history = spark.createDataFrame([(1, 1, D("5"), dt.datetime(2026, 1, 1), None)],
+                                    "price_history_id bigint, product_id bigint, price decimal(19,4), "
+                                    "valid_from timestamp_ntz, valid_to timestamp_ntz")
+    changes = spark.createDataFrame([(1, D("6"), t1), (1, D("7"), t2)],
+                                    "product_id bigint, new_price decimal(19,4), changed_at timestamp_ntz")
+    got = {(r.price, r.valid_to) for r in governance.price_history_versions(history, changes).collect()}
+    assert got == {(D("5"), t1), (D("6"), t2), (D("7"), None)}
