@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import MONEY, tenant_or_default
+from mercato.functions.columns import DEFAULT_TENANT, MONEY, tenant_or_default
 
 # JSON options for row images: ISO-8601 local time without fractions.
 IMAGE_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss"}
@@ -31,7 +31,8 @@ def tenant_filter(tenant_id: int | None) -> Column:
     """The row filter: a legacy NULL tenant counts as tenant 1; no tenant sees nothing."""
     if tenant_id is None:
         return F.lit(False)
-    return tenant_or_default("tenant_id") == F.lit(tenant_id)
+    own = F.col("tenant_id") == F.lit(tenant_id)
+    return own | F.col("tenant_id").isNull() if tenant_id == DEFAULT_TENANT else own
 
 
 def tenant_scope(tables: Mapping[str, DataFrame], tenant_id: int | None, tenants: DataFrame) -> dict[str, DataFrame]:
@@ -106,6 +107,25 @@ def audit_changes(
     )
 
 
+def audit_status_changes(changes: DataFrame, orders: DataFrame, actor: str = "etl") -> DataFrame:
+    """Audit rows for status changes of orders: one per request, with the order just before and just after it.
+
+    ``changes`` has request_seq, order_id, from_status (NULL for a new order),
+    to_status, changed_at and correlation_id.  ``orders`` gives the other
+    columns of the images.
+    """
+    def image(status: str) -> Column:
+        return F.to_json(F.struct(*[F.col(status if c == "status" else c).alias(c) for c in ORDER_IMAGE]), IMAGE_JSON_OPTIONS)
+
+    is_new = F.col("from_status").isNull()
+    touched = changes.select("request_seq", "order_id", "from_status", "to_status", "changed_at", "correlation_id")
+    return touched.join(orders, "order_id").select(
+        "request_seq", F.lit("sales_order").alias("entity_name"), F.col("order_id").cast("string").alias("entity_id"),
+        F.col("tenant_id").cast("bigint").alias("tenant_id"), F.when(is_new, "INSERT").otherwise("UPDATE").alias("action_type"),
+        "changed_at", F.lit(actor).alias("changed_by"), "correlation_id",
+        F.when(~is_new, image("from_status")).alias("before_json"), image("to_status").alias("after_json"))
+
+
 def price_history_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply price changes: close each changed product's open versions, open new ones.
 

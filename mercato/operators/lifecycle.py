@@ -367,7 +367,7 @@ def _creation_effects(decided: DataFrame, requests: DataFrame, products: DataFra
         "stock_quantity", (F.col("stock_quantity") - F.coalesce(F.col("_taken"), F.lit(0))).cast("int")).drop("_taken")
     correlation = stable_uuid("order-created", "request_seq")
     history = created.select(
-        stable_uuid("history-created", "request_seq").alias("history_id"), "order_id",
+        stable_uuid("history-created", "request_seq").alias("history_id"), "request_seq", "order_id",
         F.lit(None).cast("string").alias("from_status"), F.lit("PENDING").alias("to_status"),
         F.col("requested_at").alias("changed_at"), F.lit(actor).alias("changed_by"),
         correlation.alias("correlation_id"), F.lit("Order created").alias("reason"))
@@ -563,6 +563,8 @@ class PaymentResult:
     decisions: DataFrame
     payments: DataFrame
     orders: DataFrame
+    # Every payment that settled its order, also one that was PAID before; ``history`` leaves those out.
+    settlements: DataFrame
     history: DataFrame
 
 
@@ -610,16 +612,14 @@ def register_payments(commands: DataFrame, orders: DataFrame, items: DataFrame,
         F.max_by("status_after", "request_seq").alias("status_after"))
     new_orders = orders.join(final_status, "order_id", "left").withColumn(
         "status", F.coalesce(F.col("status_after"), F.col("status"))).drop("status_after")
-    # An order turns PAID with the payment that settles it, unless it was PAID before.
-    settled = (decisions.filter((F.col("outcome") == ACCEPTED) & (F.col("status_after") == "PAID"))
-               .groupBy("order_id").agg(F.min("request_seq").alias("request_seq")))
-    history = (settled.join(attempts.select("request_seq", "requested_at"), "request_seq")
-               .join(state.select("order_id", "_status"), "order_id").filter(~F.col("_status").eqNullSafe("PAID")).select(
-        stable_uuid("history-paid", "request_seq").alias("history_id"), "order_id",
+    settled = decisions.filter(F.col("outcome") == ACCEPTED).join(state, "order_id").filter("paid_after = _due")
+    settlements = settled.join(attempts.select("request_seq", "requested_at"), "request_seq").select(
+        stable_uuid("history-paid", "request_seq").alias("history_id"), "request_seq", "order_id",
         F.col("_status").alias("from_status"), F.lit("PAID").alias("to_status"),
         F.col("requested_at").alias("changed_at"), F.lit(actor).alias("changed_by"),
-        stable_uuid("order-paid", "request_seq").alias("correlation_id"), F.lit(None).cast("string").alias("reason")))
-    return PaymentResult(decisions=decisions, payments=new_payments, orders=new_orders, history=history)
+        stable_uuid("order-paid", "request_seq").alias("correlation_id"), F.lit(None).cast("string").alias("reason"))
+    return PaymentResult(decisions=decisions, payments=new_payments, orders=new_orders, settlements=settlements,
+                         history=settlements.filter(~F.col("from_status").eqNullSafe("PAID")))
 
 
 # --------------------------------------------------------------------------
@@ -673,7 +673,7 @@ def cancel_orders(commands: DataFrame, orders: DataFrame, items: DataFrame, prod
         "status", F.when(F.col("_c"), F.lit(CANCELLED)).otherwise(F.col("status"))).drop("_c")
     correlation = stable_uuid("order-cancelled", "request_seq")
     history = done.select(
-        stable_uuid("history-cancelled", "request_seq").alias("history_id"), "order_id",
+        stable_uuid("history-cancelled", "request_seq").alias("history_id"), "request_seq", "order_id",
         F.col("_status").alias("from_status"), F.lit(CANCELLED).alias("to_status"),
         F.col("requested_at").alias("changed_at"), F.lit(actor).alias("changed_by"),
         correlation.alias("correlation_id"), "reason")
@@ -734,7 +734,8 @@ def claim_outbox_batch(outbox: DataFrame, batch_size: int = 100, max_tries: int
     ``batch_size`` rows -- are broadcast back to raise their retry count.
     """
     events = outbox.dropDuplicates(["event_id"])
-    candidates = events.filter(F.col("processed_at").isNull() & (F.col("retry_count") < max_tries))
+    pending = F.col("processed_at").isNull() & (F.col("retry_count") < max_tries)
+    candidates = outbox.filter(pending).dropDuplicates(["event_id"])
     claimed = candidates.orderBy("occurred_at", "event_id").limit(batch_size).select(
         "event_id", F.col("tenant_id").cast("bigint").alias("tenant_id"), "event_type", "aggregate_type",
         "aggregate_id", "payload", (F.col("retry_count") + 1).alias("retry_count"))

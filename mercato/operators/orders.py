@@ -17,8 +17,13 @@ from mercato.functions.columns import MONEY, RECOGNIZED_STATUSES, is_recognized,
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
-    """Order lines with exact copies removed, plus the exact line total."""
-    return items.dropDuplicates(["order_item_id"]).withColumn("line_total", line_total())
+    """Order lines with exact copies removed, plus the exact line total.
+
+    The lines are dealt by order first, so that removing copies, totalling an
+    order and joining it all use the same shuffle.
+    """
+    lines = items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    return lines.withColumn("line_total", line_total())
 
 
 def line_totals(items: DataFrame) -> DataFrame:
@@ -102,7 +107,8 @@ def order_balances(orders: DataFrame, items: DataFrame, payments: DataFrame) ->
     neither multiplies the other.  An order without lines has no due.
     """
     due = lines_per_order(items).select("order_id", "gross")
-    paid = payments.dropDuplicates(["payment_id"]).groupBy("order_id").agg(F.sum("amount").alias("paid"))
+    paid = (payments.repartition("order_id").dropDuplicates(["order_id", "payment_id"])
+            .groupBy("order_id").agg(F.sum("amount").alias("paid")))
     return (
         orders.select("order_id", "status", "discount_amount")
         .join(due, "order_id", "left")

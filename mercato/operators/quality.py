@@ -94,8 +94,9 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
 ]
 
 
-def _distinct_rows(name: str, df: DataFrame) -> DataFrame:
-    return df.dropDuplicates([TABLES[name].key]) if name in COPIES_SHARE_KEY else df
+def _once(name: str, violations: DataFrame) -> DataFrame:
+    """Copies break the same rules, so only the violations are compared, not the whole table."""
+    return violations.distinct() if name in COPIES_SHARE_KEY else violations
 
 
 def _row_key(name: str) -> Column:
@@ -105,7 +106,7 @@ def _row_key(name: str) -> Column:
 def _explode_failures(name: str, df: DataFrame, failures: list[Column], fields: list[str]) -> DataFrame:
     arr = F.filter(F.array(*failures), lambda x: x.isNotNull())
     out = df.select(F.lit(name).alias("table_name"), _row_key(name), F.explode(arr).alias("_f"))
-    return out.select("table_name", "row_key", *[F.col(f"_f.{f}").alias(f) for f in fields])
+    return _once(name, out.select("table_name", "row_key", *[F.col(f"_f.{f}").alias(f) for f in fields]))
 
 
 def check_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -123,7 +124,7 @@ def check_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
                    F.struct(F.lit(c).alias("column_name"), F.lit("MAX_LENGTH").alias("rule")))
             for c, n in spec.max_length.items()
         ]
-        parts.append(_explode_failures(name, _distinct_rows(name, df), failures, ["column_name", "rule"]))
+        parts.append(_explode_failures(name, df, failures, ["column_name", "rule"]))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -134,7 +135,7 @@ def check_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
         if name not in tables:
             continue
         failures = [F.when(~F.coalesce(cond, F.lit(True)), F.struct(F.lit(rule).alias("rule"))) for rule, cond in rules]
-        parts.append(_explode_failures(name, _distinct_rows(name, tables[name]), failures, ["rule"]))
+        parts.append(_explode_failures(name, tables[name], failures, ["rule"]))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -158,11 +159,11 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     for child, ccol, parent, pcol in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
-        rows = _distinct_rows(child, tables[child]).filter(F.col(ccol).isNotNull()).select(
+        rows = tables[child].filter(F.col(ccol).isNotNull()).select(
             _row_key(child), F.col(ccol).cast("bigint").alias("missing_value"))
         keys = tables[parent].select(F.col(pcol).cast("bigint").alias("missing_value")).distinct()
-        parts.append(rows.join(keys, "missing_value", "left_anti").select(
-            F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"), "row_key", "missing_value"))
+        parts.append(_once(child, rows.join(keys, "missing_value", "left_anti").select(
+            F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"), "row_key", "missing_value")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -220,12 +221,11 @@ def duplicate_idempotency_keys(keys: DataFrame) -> DataFrame:
 
 def invalid_outbox_events(outbox: DataFrame) -> DataFrame:
     """Payload that is not a JSON object or array, or negative tries (check 55003)."""
-    ev = outbox.dropDuplicates(["event_id"])
     failures = F.array(
         F.when(~F.coalesce(is_json_document("payload"), F.lit(True)), F.lit("INVALID_PAYLOAD")),
         F.when(F.col("retry_count") < 0, F.lit("NEGATIVE_RETRY")),
     )
-    return ev.select("event_id", F.explode(F.filter(failures, lambda x: x.isNotNull())).alias("reason"))
+    return outbox.select("event_id", F.explode(F.filter(failures, lambda x: x.isNotNull())).alias("reason")).distinct()
 
 
 def missing_lifecycle_events(orders: DataFrame, outbox: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import analytics, approx, finance, forecast, orders
+from mercato.operators import analytics, approx, baskets, finance, forecast, orders, retention
 from mercato.sources.tables import Tables
 
 AS_OF = dt.datetime(2027, 1, 1)
@@ -165,3 +165,14 @@ def forecast_product_demand(spark: SparkSession, root: str) -> DataFrame:
     """Learned daily demand per product and the stock cover it implies."""
     t = Tables(spark, root)
     return forecast.forecast_product_demand(t.product, t.stock_movement, AS_OF)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products in the same order, with how much more often than by chance."""
+    t = Tables(spark, root)
+    return baskets.products_bought_together(t.sales_order, t.order_item)
+
+
+def predict_next_quarter_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each customer buys in the last quarter of 2026, learned from the quarter before."""
+    return retention.next_quarter_buyers(Tables(spark, root).sales_order, dt.datetime(2026, 7, 1), dt.datetime(2026, 10, 1), AS_OF)

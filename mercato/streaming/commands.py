@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import lifecycle
+from mercato.operators.governance import audit_status_changes
 from mercato.sources.sinks import table_exists, append_batch
 from mercato.sources.tables import Tables
 from mercato.streaming.sources import run_available
@@ -101,7 +102,8 @@ def apply_commands(batch: DataFrame, batch_id: int, base_root: str, state_root:
                                       "error_code", "order_id"), STAGES[0])
     for name, df in (("sales_order", created.orders), ("order_item", created.items),
                      ("stock_movement", created.movements), ("idempotency_key", created.keys),
-                     ("outbox_event", created.outbox), ("order_status_history", created.history)):
+                     ("outbox_event", created.outbox), ("order_status_history", created.history),
+                     ("order_audit", audit_status_changes(created.history, created.orders))):
         put(name, df, STAGES[0])
 
     state = state_at(STAGES[1])
@@ -113,6 +115,7 @@ def apply_commands(batch: DataFrame, batch_id: int, base_root: str, state_root:
                                   "order_id", "left_semi")
     put("payment", accepted, STAGES[1])
     put("order_status_history", paid.history, STAGES[1])
+    put("order_audit", audit_status_changes(paid.settlements, state.orders()), STAGES[1])
     put("order_status", pay_decisions.filter(F.col("outcome") == "ACCEPTED").select(
         "order_id", F.col("status_after").alias("status"), "request_seq"), STAGES[1])
 
@@ -124,7 +127,8 @@ def apply_commands(batch: DataFrame, batch_id: int, base_root: str, state_root:
     put("order_status", cancel_decisions.filter(F.col("outcome") == "CANCELLED").select(
         "order_id", F.lit("CANCELLED").alias("status"), "request_seq"), STAGES[2])
     for name, df in (("stock_movement", cancelled.movements), ("order_status_history", cancelled.history),
-                     ("outbox_event", cancelled.outbox)):
+                     ("outbox_event", cancelled.outbox),
+                     ("order_audit", audit_status_changes(cancelled.history, state.orders()))):
         put(name, df, STAGES[2])
 
 
