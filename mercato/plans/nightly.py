@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import tenant_or_default
 from mercato.operators import analytics, quality
 from mercato.plans.checks import raw_tables
 from mercato.session import work_path
@@ -20,11 +19,15 @@ from mercato.streaming.commands import OrderState, apply_commands
 def nightly_refresh(spark: SparkSession, root: str, out_root: str | None = None, run_id: int = 0) -> DataFrame:
     """Run the night's steps and return a summary: one row per step and measure.
 
+    ``run_id`` counts the nights; a night that is run again replaces its own
+    results.
+
     1. Load customers, products and order lines into conformed tables
        (quarantining rule breakers).
-    2. Apply the command log: creations, then payments, then cancellations.
-    3. Refresh the daily snapshot for every (day, tenant) whose orders were
-       created or changed status.
+    2. Apply the commands that no earlier night applied: creations, then
+       payments, then cancellations.
+    3. Refresh the daily snapshot, stored by month: all of it on the first
+       night, later the months whose orders were created or changed status.
     4. Publish the quality report over the raw tables.
     """
     out = (out_root or work_path(spark, "nightly")).rstrip("/")
@@ -42,25 +45,27 @@ def nightly_refresh(spark: SparkSession, root: str, out_root: str | None = None,
             F.count(F.lit(1)).alias("value")))
 
     state_root = f"{out}/state"
-    apply_commands(t.order_command, run_id, root, state_root)
-    decisions = spark.read.parquet(f"{state_root}/decisions")
+    earlier = OrderState(spark, root, state_root, before=f"{run_id:012d}").changes("decisions")
+    is_first = earlier is None or earlier.isEmpty()
+    new = t.order_command if is_first else t.order_command.join(
+        earlier.select("request_seq").distinct(), "request_seq", "left_anti")
+    apply_commands(new, run_id, root, state_root)
+    decisions = spark.read.parquet(f"{state_root}/decisions").filter(F.col("batch_id").startswith(f"{run_id:012d}-"))
     summary.append(decisions.groupBy(F.lit("commands").alias("step"),
                                      F.concat_ws(":", "command_type", "outcome").alias("measure")).agg(
         F.count(F.lit(1)).alias("value")))
 
     state = OrderState(spark, root, state_root)
-    orders = state.orders()
+    month = F.trunc(F.to_date("order_date"), "MM")
+    orders = state.orders().withColumn("snapshot_month", month)
     changed = decisions.filter(F.col("outcome").isin("CREATED", "ACCEPTED", "CANCELLED")).select("order_id").distinct()
-    touched = orders.join(changed, "order_id", "left_semi").select(
-        F.to_date("order_date").alias("snapshot_date"), tenant_or_default("tenant_id").alias("tenant_id")).distinct()
-    scoped = orders.withColumn("snapshot_date", F.to_date("order_date")).withColumn(
-        "_t", tenant_or_default("tenant_id")).join(
-        F.broadcast(touched.withColumnRenamed("tenant_id", "_t")), ["snapshot_date", "_t"], "left_semi").drop(
-        "snapshot_date", "_t")
-    rows = analytics.daily_sales(scoped, state.items().join(scoped.select("order_id"), "order_id", "left_semi"))
-    rows = rows.withColumn("loaded_at", F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)))
-    replace_partitions(rows, f"{out}/daily_sales_snapshot", ("snapshot_date", "tenant_id"), touched)
-    summary.append(touched.agg(F.lit("snapshot").alias("step"), F.lit("days_refreshed").alias("measure"),
+    touched = (orders if is_first else orders.join(changed, "order_id", "left_semi")).select("snapshot_month").distinct().checkpoint()
+    scoped = orders.join(touched, "snapshot_month", "left_semi").drop("snapshot_month")
+    rows = analytics.daily_sales(scoped, state.items().join(scoped.select("order_id"), "order_id", "left_semi")).select(
+        "*", F.trunc("snapshot_date", "MM").alias("snapshot_month"),
+        F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)).alias("loaded_at"))
+    replace_partitions(rows.checkpoint(), f"{out}/daily_sales_snapshot", ("snapshot_month",), touched)
+    summary.append(touched.agg(F.lit("snapshot").alias("step"), F.lit("months_refreshed").alias("measure"),
                                F.count(F.lit(1)).alias("value")))
 
     report = quality.quality_report(raw_tables(spark, root))

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
-from mercato.operators import forecast
+from pyspark.sql import functions as F
+
+from mercato.operators import analytics, forecast
 from mercato.plans import checks, nightly, reports
 from mercato.sources.tables import Tables
+from mercato.streaming.commands import OrderState
 from tests.conftest import data_dir
 
 AS_OF = dt.datetime(2027, 1, 1)
@@ -44,9 +48,25 @@ def test_creation_and_cancellation_run_reconciles(spark):
     assert checks.reconcile_stock(spark, data_dir("odd")).count() == 0
 
 
-def test_nightly_refresh_reports_every_step(spark, tmp_path):
-    rows = nightly.nightly_refresh(spark, data_dir("odd"), out_root=str(tmp_path)).collect()
-    steps = {r.step for r in rows}
-    assert steps == {"load", "commands", "snapshot", "quality"}
-    assert len([r for r in rows if r.step == "quality"]) == 12
-    assert spark.read.parquet(str(tmp_path / "daily_sales_snapshot")).count() > 0
+def test_nights_apply_new_commands_only_and_keep_the_snapshot_current(spark, tmp_path):
+    given, root, out = data_dir("odd"), tmp_path / "tables", str(tmp_path / "out")
+    root.mkdir()
+    for file in os.listdir(given):
+        if file != "order_command.parquet":
+            os.symlink(os.path.join(given, file), root / file)
+    log = Tables(spark, given).order_command
+    middle = log.approxQuantile("request_seq", [0.5], 0.0)[0]
+    decided = []
+    # The second night is run twice, as after a failure.
+    for night, part in ((0, log.where(F.col("request_seq") <= middle)), (1, log.where(F.col("request_seq") > middle)), (1, None)):
+        if part is not None:
+            part.write.mode("append").parquet(str(root / "order_command.parquet"))
+        rows = nightly.nightly_refresh(spark, str(root), out_root=out, run_id=night).collect()
+        assert {r.step for r in rows} == {"load", "commands", "snapshot", "quality"}
+        assert len([r for r in rows if r.step == "quality"]) == 12
+        decided.append(sum(r.value for r in rows if r.step == "commands"))
+        state = OrderState(spark, str(root), f"{out}/state")
+        expected = analytics.daily_sales(state.orders(), state.items())
+        snapshot = spark.read.parquet(f"{out}/daily_sales_snapshot").select(expected.columns)
+        assert sorted(map(str, snapshot.collect())) == sorted(map(str, expected.collect())) != []
+    assert decided[1] == decided[2] > 0 and decided[0] + decided[1] == log.select("request_seq").distinct().count()
