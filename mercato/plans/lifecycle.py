@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import lifecycle
+from mercato.operators.governance import audit_status_changes
 from mercato.session import work_path
 from mercato.sources.sinks import append_batch
 from mercato.sources.tables import Tables
@@ -60,6 +61,7 @@ def _creation_tables(result: lifecycle.CreationResult) -> dict[str, DataFrame |
         "stock_movement": result.movements,
         "product": result.products,
         "order_status_history": result.history,
+        "order_audit": audit_status_changes(result.history, result.orders),
         "idempotency_key": result.keys,
         "outbox_event": result.outbox,
     }
@@ -94,6 +96,7 @@ def register_payments(spark: SparkSession, root: str, out_root: str | None = Non
     paid = decisions.filter(F.col("outcome") == "ACCEPTED").select("order_id").distinct()
     write_effects(out_root or work_path(spark, "register_payments"), f"{batch_id}-pay", {
         "payment_decisions": decisions, "payment": result.payments, "order_status_history": result.history,
+        "order_audit": audit_status_changes(result.settlements, t.sales_order),
         "sales_order": result.orders.join(paid, "order_id", "left_semi")})
     return decisions
 
@@ -107,7 +110,8 @@ def cancel_orders(spark: SparkSession, root: str, out_root: str | None = None,
     gone = decisions.filter(F.col("outcome") == "CANCELLED").select("order_id").distinct()
     write_effects(out_root or work_path(spark, "cancel_orders"), f"{batch_id}-cancel", {
         "cancel_decisions": decisions, "sales_order": result.orders.join(gone, "order_id", "left_semi"), "stock_movement": result.movements,
-        "product": result.products, "order_status_history": result.history, "outbox_event": result.outbox})
+        "product": result.products, "order_status_history": result.history, "outbox_event": result.outbox,
+        "order_audit": audit_status_changes(result.history, t.sales_order)})
     return decisions
 
 
