@@ -5,18 +5,11 @@ over a table of requests with a unique ``request_seq``.  The result equals
 calling the procedure once per request in that order; a failed request
 becomes a rejection row with an error code and no effects.
 
-Only the genuinely order-dependent part runs sequentially:
-
-* rules that do not depend on other requests are joins;
-* a product is *contended* when the requests that could still succeed ask
-  for more than its stock -- otherwise any subset of them fits, in any order;
-* requests touching a contended product, or sharing an idempotency key with
-  another request of the batch, are split into connected groups (requests
-  linked by a shared contended product or key) and each group is folded in
-  ``request_seq`` order by a streaming ``mapInPandas`` pass over rows
-  hash-partitioned by group and sorted within partitions.  Groups are independent, so they spread over
-  tasks; the fold keeps only the stock and keys it has touched, never a
-  whole group in memory.
+Rules that do not depend on other requests are joins.  A product is
+*contended* when the requests that could still succeed ask for more than its
+stock; otherwise any subset of them fits, in any order.  Contended products, and
+idempotency keys that several requests of a batch share, are shared out by
+rounds of running sums (see ``allocation``).
 """
 
 from __future__ import annotations
@@ -32,7 +25,7 @@ from pyspark.sql import types as T
 
 from mercato.functions.columns import MONEY, tenant_or_default
 from mercato.functions.ids import stable_uuid
-from mercato.operators.components import connected_groups
+from mercato.operators.allocation import granted_requests, sums_before
 from mercato.operators.ordering import global_order
 from mercato.operators.orders import distinct_lines, lines_of, lines_per_order
 
@@ -111,119 +104,11 @@ def _facts(requests: DataFrame, customers: DataFrame, products: DataFrame, same_
 
 
 def contended_products(candidate_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Products whose total demand by the candidate lines exceeds their stock."""
+    """Products whose total demand by the candidate lines exceeds their stock, with that stock."""
     demand = candidate_lines.groupBy("product_id").agg(F.sum("quantity").alias("_demand"))
     return demand.join(products.select("product_id", "stock_quantity"), "product_id").filter(
-        F.col("_demand") > F.col("stock_quantity")).select("product_id")
-
-
-def _touching(requests: DataFrame, products_set: DataFrame) -> DataFrame:
-    """request_seq of requests with a line on one of the given products."""
-    return request_lines(requests).join(products_set, "product_id", "left_semi").select("request_seq").distinct()
-
-
-# --------------------------------------------------------------------------
-# The sequential fold over entangled requests.
-
-FOLD_OUTPUT = T.StructType([
-    T.StructField("request_seq", T.LongType()),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("error_code", T.StringType()),
-    T.StructField("replay_of", T.LongType()),
-    T.StructField("replay_order_id", T.LongType()),
-])
-
-
-def _fold_requests(batches: Iterator[pd.DataFrame], stock_error: str, ttl: pd.Timedelta) -> Iterator[pd.DataFrame]:
-    """Decide requests one by one; rows arrive sorted by (fold_group, request_seq).
-
-    Columns: fold_group, request_seq, requested_at, pre_error, idem_key,
-    idem_hash, t_created, t_expires, t_hash, t_order, mid_error,
-    neg_discount, products, quantities, stock.  State (stock left, keys stored in this
-    batch) is reset at each new group.
-    """
-    group = object()
-    stock: dict[int, int] = {}
-    stored: dict[object, tuple] = {}
-    for pdf in batches:
-        out = []
-        for r in pdf.itertuples(index=False):
-            if r.fold_group != group:
-                group, stock, stored = r.fold_group, {}, {}
-            seq = int(r.request_seq)
-            if r.pre_error is not None:
-                out.append((seq, REJECTED, r.pre_error, None, None))
-                continue
-            record = None
-            if r.idem_key is not None:
-                if not pd.isna(r.t_created):
-                    record = (r.t_created, r.t_expires, r.t_hash, None, r.t_order)
-                batch = stored.get(r.idem_key)
-                if batch is not None and (record is None or batch[0] >= record[0]):
-                    record = batch
-                if record is not None and record[1] > r.requested_at:
-                    if record[2] is not None and r.idem_hash is not None and bytes(record[2]) == bytes(r.idem_hash):
-                        order = None if record[4] is None or pd.isna(record[4]) else int(record[4])
-                        out.append((seq, REPLAY, None, record[3], order))
-                    else:
-                        out.append((seq, REJECTED, "52001", None, None))
-                    continue
-            if r.mid_error is not None:
-                out.append((seq, REJECTED, r.mid_error, None, None))
-                continue
-            products = [int(p) for p in r.products]
-            quantities = [int(q) for q in r.quantities]
-            for p, s in zip(products, r.stock):
-                if p not in stock:
-                    stock[p] = None if s is None or pd.isna(s) else int(s)
-            if any(stock[p] is None or q > stock[p] for p, q in zip(products, quantities)):
-                out.append((seq, REJECTED, stock_error, None, None))
-                continue
-            if r.neg_discount:
-                out.append((seq, REJECTED, "NEGATIVE_DISCOUNT", None, None))
-                continue
-            if record is not None:
-                out.append((seq, REJECTED, "EXPIRED", None, None))
-                continue
-            for p, q in zip(products, quantities):
-                stock[p] -= q
-            if r.idem_key is not None:
-                stored[r.idem_key] = (r.requested_at, r.requested_at + ttl, r.idem_hash, seq, None)
-            out.append((seq, CREATED, None, None, None))
-        yield pd.DataFrame(out, columns=[f.name for f in FOLD_OUTPUT.fields])
-
-
-def _run_fold(rows: DataFrame, stock_error: str, ttl_hours: int) -> DataFrame:
-    ttl = pd.Timedelta(hours=ttl_hours)
-    n = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # Hash-partition on the group alone: every row of a group lands in one
-    # partition, sorted by request_seq within it.
-    ordered = rows.repartition(n, "fold_group").sortWithinPartitions("fold_group", "request_seq")
-    return ordered.mapInPandas(lambda it: _fold_requests(it, stock_error, ttl), FOLD_OUTPUT)
-
-
-def _fold_input(requests: DataFrame, products: DataFrame, pre_error: Column, mid_error: Column,
-                neg_discount: Column, keyed: bool) -> DataFrame:
-    stock = products.select("product_id", F.col("stock_quantity").cast("bigint").alias("_s"))
-    lines = request_lines(requests).join(stock, "product_id", "left").groupBy("request_seq").agg(
-        F.sort_array(F.collect_list(F.struct("product_id", "quantity", "_s"))).alias("_ls"))
-    key_cols = (
-        [F.col("idempotency_key").alias("idem_key"), F.col("request_hash").alias("idem_hash"),
-         F.col("_t_created").alias("t_created"), F.col("_t_expires").alias("t_expires"),
-         F.col("_t_hash").alias("t_hash"), F.col("_t_order").alias("t_order")]
-        if keyed else
-        [F.lit(None).cast("string").alias("idem_key"), F.lit(None).cast("binary").alias("idem_hash"),
-         F.lit(None).cast("timestamp_ntz").alias("t_created"), F.lit(None).cast("timestamp_ntz").alias("t_expires"),
-         F.lit(None).cast("binary").alias("t_hash"), F.lit(None).cast("bigint").alias("t_order")]
-    )
-    return requests.join(lines, "request_seq", "left").select(
-        "fold_group", "request_seq", "requested_at",
-        pre_error.alias("pre_error"), *key_cols, mid_error.alias("mid_error"),
-        F.coalesce(neg_discount, F.lit(False)).alias("neg_discount"),
-        F.coalesce(F.transform("_ls", lambda x: x["product_id"]), F.array().cast("array<bigint>")).alias("products"),
-        F.coalesce(F.transform("_ls", lambda x: x["quantity"]), F.array().cast("array<int>")).alias("quantities"),
-        F.coalesce(F.transform("_ls", lambda x: x["_s"]), F.array().cast("array<bigint>")).alias("stock"),
-    )
+        F.col("_demand") > F.coalesce("stock_quantity", F.lit(0))).select(
+        "product_id", F.coalesce("stock_quantity", F.lit(0)).cast("long").alias("stock"))
 
 
 # --------------------------------------------------------------------------
@@ -268,51 +153,68 @@ class CreationResult:
 
 
 def _decide_creation(requests: DataFrame, products: DataFrame, pre_error: Column, mid_error: Column,
-                     neg_discount: Column, keyed: bool, stock_error: str, ttl_hours: int,
-                     entangled: DataFrame | None) -> DataFrame:
-    """Decisions (request_seq, outcome, error_code, replay_of, replay_order_id)."""
-    reaches_stock = pre_error.isNull() & mid_error.isNull()
-    if keyed:
-        reaches_stock = reaches_stock & ~F.coalesce(F.col("_t_expires") > F.col("requested_at"), F.lit(False))
+                     neg_discount: Column, keyed: bool, stock_error: str, ttl_hours: int) -> DataFrame:
+    """Decisions (request_seq, outcome, error_code, replay_of, replay_order_id).
+
+    A stored key, live or expired, rules out a creation; so does an earlier
+    creation with the same key in the batch.  A key is therefore claimed like
+    a product of which there is one.
+    """
+    stored = F.col("_t_created").isNotNull() if keyed else F.lit(False)
+    stored_live = F.coalesce(F.col("_t_expires") > F.col("requested_at"), F.lit(False)) if keyed else F.lit(False)
+    reaches_stock = pre_error.isNull() & mid_error.isNull() & ~stored_live
+    may_create = reaches_stock & ~stored & ~neg_discount
     # A request that fails a later rule takes no stock, but it must still ask for no more than is left.
-    contended = contended_products(request_lines(requests.filter(reaches_stock)), products)
-    folded_seqs = _touching(requests.filter(reaches_stock), contended)
-    if entangled is not None:
-        folded_seqs = folded_seqs.unionByName(entangled).distinct()
-    # Resources that tie folded requests together: contended products they
-    # ask for, and keys they share.
-    edges = request_lines(requests.join(folded_seqs, "request_seq", "left_semi")).join(
-        contended, "product_id", "left_semi").select(
-        "request_seq", F.concat(F.lit("p:"), F.col("product_id").cast("string")).alias("resource"))
-    if entangled is not None:
-        edges = edges.unionByName(requests.join(entangled, "request_seq", "left_semi").select(
-            "request_seq", F.concat_ws(":", F.lit("k"), F.col("tenant_id").cast("string"),
-                                       F.col("idempotency_key")).alias("resource")))
-    groups = connected_groups(edges).withColumnRenamed("group", "fold_group")
-    flagged = requests.join(groups, "request_seq", "left")
-    in_fold = F.col("fold_group").isNotNull()
-
-    folded = _run_fold(
-        _fold_input(flagged.filter(in_fold), products, pre_error, mid_error, neg_discount, keyed),
-        stock_error, ttl_hours)
-
-    live = F.coalesce(F.col("_t_expires") > F.col("requested_at"), F.lit(False)) if keyed else F.lit(False)
-    same_hash = F.coalesce(F.col("_t_hash") == F.col("request_hash"), F.lit(False)) if keyed else F.lit(False)
-    expired = F.col("_t_created").isNotNull() if keyed else F.lit(False)
+    lines = request_lines(requests.filter(reaches_stock))
+    scarce = lines.join(contended_products(lines, products), "product_id").select(
+        "request_seq", F.concat(F.lit("p:"), F.col("product_id")).alias("resource"),
+        F.col("quantity").cast("long").alias("amount"), F.col("stock").alias("available")).checkpoint()
+    candidates = requests.filter(may_create)
+    claims = scarce.join(candidates.select("request_seq"), "request_seq", "left_semi")
+    if keyed:
+        key = ["tenant_id", "idempotency_key"]
+        shared = candidates.where("idempotency_key is not null").groupBy(key).count().where("count > 1")
+        claims = claims.unionByName(candidates.join(shared, key, "left_semi").select(
+            "request_seq", F.concat_ws(":", F.lit("k"), *key).alias("resource"),
+            F.lit(1).cast("long").alias("amount"), F.lit(1).cast("long").alias("available")))
+    claims = claims.checkpoint()
+    granted = granted_requests(claims).withColumn("_granted", F.lit(True)).checkpoint()
+    claimed = claims.select("request_seq").distinct().withColumn("_claims", F.lit(True))
+    known = (requests.join(claimed, "request_seq", "left").join(granted, "request_seq", "left")
+             .withColumn("_created", may_create & (F.col("_claims").isNull() | F.col("_granted").isNotNull())))
+
+    # Who asked for more than the granted requests before them had left.
+    taken = scarce.join(granted, "request_seq", "left").withColumn(
+        "taken", F.when(F.col("_granted"), F.col("amount")).otherwise(0))
+    short = (sums_before(taken, "taken").where(F.col("amount") > F.col("available") - F.col("taken_before"))
+             .select("request_seq").distinct().withColumn("_short", F.lit(True)))
+    known = known.join(short, "request_seq", "left")
+
+    nothing = F.lit(None).cast("bigint")
+    live, same_hash, expired, replay_of, replay_order = F.lit(False), F.lit(False), F.lit(False), nothing, nothing
+    if keyed:
+        # One creation per key at most, so the join adds no rows.
+        creators = known.where("_created and idempotency_key is not null").select(
+            *key, F.col("request_seq").alias("_c_seq"), F.col("request_hash").alias("_c_hash"),
+            F.timestamp_add("HOUR", F.lit(ttl_hours), F.col("requested_at")).alias("_c_expires"))
+        known = known.join(creators, key, "left")
+        after = F.coalesce(F.col("_c_seq") < F.col("request_seq"), F.lit(False))
+        live = stored_live | (after & (F.col("_c_expires") > F.col("requested_at")))
+        same_hash = F.coalesce(F.when(stored, F.col("_t_hash")).otherwise(F.col("_c_hash")) == F.col("request_hash"), F.lit(False))
+        expired, replay_of, replay_order = stored | after, F.when(~stored, F.col("_c_seq")), F.col("_t_order")
     error = (
         F.when(pre_error.isNotNull(), pre_error)
         .when(live & ~same_hash, "52001")
-        .when(live, F.lit(None))
+        .when(live | F.col("_created"), F.lit(None))
         .when(mid_error.isNotNull(), mid_error)
-        .when(F.coalesce(neg_discount, F.lit(False)), "NEGATIVE_DISCOUNT")
+        .when(F.col("_short"), stock_error)
+        .when(neg_discount, "NEGATIVE_DISCOUNT")
         .when(expired, "EXPIRED")
     )
-    outcome = F.when(pre_error.isNull() & live & same_hash, REPLAY).when(error.isNotNull(), REJECTED).otherwise(CREATED)
-    direct = flagged.filter(~in_fold).select(
-        "request_seq", outcome.alias("outcome"), error.alias("error_code"),
-        F.lit(None).cast("bigint").alias("replay_of"),
-        F.when(outcome == REPLAY, F.col("_t_order") if keyed else F.lit(None)).cast("bigint").alias("replay_order_id"))
-    return direct.unionByName(folded)
+    outcome = F.when(error.isNotNull(), REJECTED).when(live, REPLAY).otherwise(CREATED)
+    return known.select("request_seq", outcome.alias("outcome"), error.alias("error_code"),
+                        F.when(outcome == REPLAY, replay_of).alias("replay_of"),
+                        F.when(outcome == REPLAY, replay_order).alias("replay_order_id"))
 
 
 def _assign_order_ids(decisions: DataFrame, orders: DataFrame) -> DataFrame:
@@ -405,7 +307,7 @@ def create_orders(commands: DataFrame, customers: DataFrame, products: DataFrame
         .when(~F.col("_products_ok"), "50004")
     )
     decisions = _decide_creation(requests, products, pre_error, F.lit(None).cast("string"), F.lit(False),
-                                 keyed=False, stock_error="50004", ttl_hours=KEY_TTL_HOURS, entangled=None)
+                                 keyed=False, stock_error="50004", ttl_hours=KEY_TTL_HOURS)
     # Decided once, then shared by every table the batch writes.
     decided = _assign_order_ids(decisions, orders).checkpoint(eager=True)
     return _creation_effects(decided, requests, products, items, movements, keyed=False, actor=actor,
@@ -433,16 +335,8 @@ def create_orders_idempotent(commands: DataFrame, customers: DataFrame, products
         .when(~F.col("_products_ok"), "52004")
     )
     neg = F.coalesce(F.col("discount_amount") < 0, F.lit(False))
-    # Keys requested more than once in the batch with no stored record: a
-    # later request may replay an earlier one created in this batch.
-    shared = (
-        requests.filter(F.col("idempotency_key").isNotNull() & F.col("_t_created").isNull())
-        .groupBy("tenant_id", "idempotency_key").agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1).drop("_n")
-    )
-    entangled = requests.join(shared, ["tenant_id", "idempotency_key"], "left_semi").select("request_seq")
     decisions = _decide_creation(requests, products, pre_error, mid_error, neg, keyed=True, stock_error="52004",
-                                 ttl_hours=ttl_hours, entangled=entangled)
+                                 ttl_hours=ttl_hours)
     # Decided once, then shared by every table the batch writes.
     decided = _assign_order_ids(decisions, orders).checkpoint(eager=True)
     return _creation_effects(decided, requests, products, items, movements, keyed=True, actor=actor,
@@ -459,8 +353,7 @@ def reserve_stock(commands: DataFrame, customers: DataFrame, products: DataFrame
     requests = requests_of(commands, "CREATE").join(validated.select("request_seq"), "request_seq", "left_semi") \
         .checkpoint(eager=True)
     decisions = _decide_creation(requests, products, F.lit(None).cast("string"), F.lit(None).cast("string"),
-                                 F.lit(False), keyed=False, stock_error="SHORT", ttl_hours=KEY_TTL_HOURS,
-                                 entangled=None)
+                                 F.lit(False), keyed=False, stock_error="SHORT", ttl_hours=KEY_TTL_HOURS)
     accepted = decisions.select("request_seq", (F.col("outcome") == CREATED).alias("accepted"))
     taken = request_lines(requests.join(accepted.filter("accepted"), "request_seq", "left_semi")).groupBy(
         "product_id").agg(F.sum("quantity").alias("_taken"))
