@@ -157,6 +157,17 @@ def test_changed_passages_are_found_and_clean_documents_are_not(spark):
     assert found[5].similarity == 1.0 and found[5].end_word - found[5].start_word == 55
 
 
+def test_passages_with_other_text_between_them_are_found_apart(spark):
+    rng = random.Random(7)
+    first, second = prose(rng, 70), prose(rng, 70)
+    run = ["la"] * 200
+    rows = [(1, " ".join(first + prose(rng, 90) + second)), (2, " ".join(prose(rng, 5) + first + prose(rng, 80) + second)),
+            (3, " ".join(run)), (4, " ".join(prose(rng, 30) + run[:120]))]
+    found = sorted((r.doc_id, r.start_word, r.end_word, r.source_id) for r in repeated_passages(docs_of(spark, rows)).collect())
+    assert found[:2] == [(2, 5, 75, 1), (2, 155, 225, 1)]
+    assert [(r[0], r[1], r[3]) for r in found[2:]] == [(4, 30, 3)]
+
+
 def test_chains_rise_on_both_sides():
     assert chains([1, 5, 9, 12], [10, 14, 3, 21]) == [[0, 1, 3], [2]]
     assert chains([1, 900], [1, 900]) == [[0], [1]]
