@@ -168,6 +168,19 @@ def test_passages_with_other_text_between_them_are_found_apart(spark):
     assert [(r[0], r[1], r[3]) for r in found[2:]] == [(4, 30, 3)]
 
 
+@pytest.mark.parametrize("every", [5, 10])
+def test_short_passages_with_many_changed_words_are_found(spark, every):
+    rng = random.Random(8)
+    rows = []
+    for i in range(40):
+        passage = prose(rng, 50)
+        changed = [f"new{i}x{j}" if j % every == i % every else word for j, word in enumerate(passage)]
+        rows += [(i, " ".join(prose(rng, 60) + passage + prose(rng, 60))), (i + 1000, " ".join(prose(rng, 70) + changed + prose(rng, 20)))]
+    found = repeated_passages(docs_of(spark, rows)).collect()
+    assert {(r.doc_id, r.source_id) for r in found} == {(i + 1000, i) for i in range(40)}
+    assert all(r.similarity >= 0.8 and r.end_word - r.start_word >= 50 for r in found)
+
+
 def test_chains_rise_on_both_sides():
     assert chains([1, 5, 9, 12], [10, 14, 3, 21]) == [[0, 1, 3], [2]]
     assert chains([1, 900], [1, 900]) == [[0], [1]]
