@@ -181,6 +181,16 @@ def test_short_passages_with_many_changed_words_are_found(spark, every):
     assert all(r.similarity >= 0.8 and r.end_word - r.start_word >= 50 for r in found)
 
 
+def test_common_phrases_do_not_hide_a_repeated_passage(spark):
+    rng = random.Random(9)
+    passage = prose(rng, 60)
+    phrases = [prose(rng, 100) + passage[i:i + 9] for i in range(0, 60, 5)]
+    rows = [(i + 1, " ".join(sum(phrases[i::3], []))) for i in range(3)]
+    rows += [(i, " ".join(prose(rng, i) + passage + prose(rng, 40))) for i in (5, 9)]
+    found = repeated_passages(docs_of(spark, rows)).collect()
+    assert [(r.doc_id, r.source_id, r.start_word, r.end_word) for r in found] == [(9, 5, 9, 69)]
+
+
 def test_chains_rise_on_both_sides():
     assert chains([1, 5, 9, 12], [10, 14, 3, 21]) == [[0, 1, 3], [2]]
     assert chains([1, 900], [1, 900]) == [[0], [1]]
