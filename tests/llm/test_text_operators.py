@@ -191,6 +191,14 @@ def test_common_phrases_do_not_hide_a_repeated_passage(spark):
     assert [(r.doc_id, r.source_id, r.start_word, r.end_word) for r in found] == [(9, 5, 9, 69)]
 
 
+def test_every_copy_in_a_document_is_found(spark):
+    rng = random.Random(10)
+    passage = prose(rng, 60)
+    rows = [(1, " ".join(prose(rng, 30) + passage)), (3, " ".join(passage + prose(rng, 90) + passage + prose(rng, 9)))]
+    found = repeated_passages(docs_of(spark, rows)).collect()
+    assert sorted((r.doc_id, r.source_id, r.start_word, r.end_word) for r in found) == [(3, 1, 0, 60), (3, 1, 150, 210)]
+
+
 def test_chains_rise_on_both_sides():
     assert chains([1, 5, 9, 12], [10, 14, 3, 21]) == [[0, 1, 3], [2]]
     assert chains([1, 900], [1, 900]) == [[0], [1]]
