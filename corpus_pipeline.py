@@ -46,14 +46,16 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with ``mix_rate`` and ``mix_copies``: how often training reads each of them.
+    """The documents repeated so that the languages have their target shares.
 
-    Reading every row ``mix_copies`` times gives the languages their target
-    shares.  Every document is read at least once.
+    Each document has ``mix_copies`` rows, numbered from 1 in ``mix_copy``, and
+    ``mix_rate``, the rate that the copies follow.  Every document stays once
+    at least.
     """
     rates = mixing_rates(docs, labelled_languages(spark, sf_dir), LANGUAGE_TARGETS, least_rate=1.0).alias("mix")
     return (docs.alias("d").join(rates, F.col("d.doc_id").eqNullSafe(F.col("mix.doc_id")))
-            .select("d.*", F.col("mix.rate").alias("mix_rate"), F.col("mix.copies").alias("mix_copies")))
+            .select("d.*", F.col("mix.rate").alias("mix_rate"), F.col("mix.copies").alias("mix_copies"))
+            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("mix_copies").cast("long")))))
 
 
 STAGES = [

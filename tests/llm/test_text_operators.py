@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from mercato.llm.decontaminate import contaminated, without_benchmark
 from mercato.llm.line_windows import without_repeated_lines
 from mercato.llm.mixing import mixing_rates
@@ -132,6 +133,20 @@ def test_mixing_meets_the_targets(spark):
     assert len(odd) == len({i for i, _ in ODD})
 
 
+def test_the_mixed_corpus_has_the_target_shares(spark, monkeypatch):
+    rng = random.Random(11)
+    sizes = {"en": 100, "de": 200, "es": 50, "fr": 50}
+    vocabulary = {language: prose(rng, 40) for language in sizes}
+    languages = [language for language, n in sizes.items() for _ in range(n)]
+    rows = [(i, " ".join(rng.choices(vocabulary[language], k=100))) for i, language in enumerate(languages)]
+    labelled = spark.createDataFrame(list(enumerate(languages)), "doc_id long, domain string")
+    monkeypatch.setattr(corpus_pipeline, "labelled_languages", lambda *_: labelled)
+    mixed = corpus_pipeline.mix_languages(spark, docs_of(spark, rows), "").collect()
+    for language, share in corpus_pipeline.LANGUAGE_TARGETS.items():
+        assert abs(sum(languages[r.doc_id] == language for r in mixed) / len(mixed) - share) < 0.05
+    assert len({(r.doc_id, r.mix_copy) for r in mixed}) == len(mixed) and {r.doc_id for r in mixed} == set(range(400))
+
+
 def test_reordered_benchmark_items_are_found(spark):
     rng = random.Random(5)
     item, filler = prose(rng, 40), prose(rng, 200)
