@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from mercato.llm.chat_repair import repaired_conversations
 from mercato.llm.decontaminate import contaminated
+from mercato.llm.licenses import always_counted, license_mentions
 from mercato.llm.line_windows import without_repeated_lines
+from mercato.llm.manifest import FIELDS, folded, hash_tree, leaf_hash
 from mercato.llm.mixing import mixing_rates
 from mercato.llm.ngram_join import similar_documents
 from mercato.llm.passages import repeated_passages
 from mercato.llm.personal_data import personal_data
 from mercato.llm.quality import score_quality
+from mercato.llm.resample import importance_sample
 from mercato.llm.vector_links import linked_vectors
 from mercato.llm.warc import read_archives, write_archives
 from mercato.session import work_path
@@ -98,3 +101,38 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return repeated_passages(_table(spark, root, "documents"))
+
+
+def license_report(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that every document names, with the places of the four names that always count."""
+    base = always_counted("found")
+    starts = F.transform(base, lambda f: f["start"])
+
+    def labels(found):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda f: f["label"]))), ",")
+
+    return license_mentions(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(base).alias("base_labels"), labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda f: f["score"])), F.lit(0.0)).alias("score"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The proof of every document in the corpus's hash tree, tried on a copy in which a third of the texts is altered.
+
+    The altered copy has the capitals A-Z of some texts in lower case.
+    ``verified`` tells whether the copy's document still leads to the root.
+    """
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    docs = _table(spark, root, "documents").select(*FIELDS).withColumn("copied", F.when(altered, leaf_hash(text=lowered)))
+    siblings = F.array_join(F.flatten(F.transform("path", lambda step: F.array(step["left"], step["right"]))), "")
+    copied = folded(F.coalesce("copied", "leaf"), F.col("path"))
+    return (hash_tree(docs, "copied").select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                                             copied.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def target_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return importance_sample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

@@ -56,3 +56,12 @@ def shingles(values: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nd
         word = values[np.minimum(starts + step, max(len(values) - 1, 0))] if len(values) else total
         total = np.where(step < present, (total + word) * factor, total)
     return mixed(total), ends
+
+
+# A-Z in lower case; every other ASCII character that is neither letter nor digit becomes a blank.
+_ASCII_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def ascii_words(text: bytes | None) -> list[bytes]:
+    """The words of a UTF-8 text: runs of ASCII letters and digits and of all characters beyond ASCII."""
+    return text.translate(_ASCII_WORDS).split() if text else []
