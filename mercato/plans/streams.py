@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.session import work_path
-from mercato.sources.sinks import table_exists
-from mercato.streaming import commands, jobs
+from mercato.sources.tables import Tables
+from mercato.streaming import commands, jobs, keys
 from mercato.streaming.sources import read_table_stream
 
 
@@ -39,14 +39,21 @@ def stream_daily_sales(spark: SparkSession, root: str, work: str | None = None)
 
 
 def stream_idempotency(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Idempotency labels from the command log stream, with per-key state."""
+    """Idempotency labels from the command log stream; requests without a key are always new."""
     base = work or work_path(spark, "stream_idempotency")
-    jobs.run_idempotency(read_table_stream(spark, root, "order_command"), f"{base}/labels", f"{base}/checkpoint")
-    keyed = spark.read.parquet(f"{base}/labels/keyed").select(*[f.name for f in jobs.LABEL_SCHEMA.fields])
-    unkeyed_path = f"{base}/labels/unkeyed"
-    if not table_exists(spark, unkeyed_path):  # no command without a key was ever seen
-        return keyed
-    return keyed.unionByName(spark.read.parquet(unkeyed_path).select(*[f.name for f in jobs.LABEL_SCHEMA.fields]))
+    keys.run_key_labels(read_table_stream(spark, root, "order_command"), None, f"{base}/keys", f"{base}/checkpoint")
+    columns = ["request_seq", "tenant_id", "idempotency_key"]
+    unkeyed = Tables(spark, root).order_command.where("command_type = 'CREATE' and idempotency_key is null")
+    return keys.read_labels(spark, f"{base}/keys").select(*columns, "label").unionByName(
+        unkeyed.dropDuplicates(["request_seq"]).select(*columns, F.lit("NEW").alias("label")))
+
+
+def stream_key_reuse(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Keys that clients send again, watched on the command log stream."""
+    base = work or work_path(spark, "stream_key_reuse")
+    keys.run_key_labels(read_table_stream(spark, root, "order_command"), Tables(spark, root).idempotency_key,
+                        f"{base}/keys", f"{base}/checkpoint")
+    return keys.key_reuse(keys.read_labels(spark, f"{base}/keys"))
 
 
 def stream_order_commands(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

@@ -1,14 +1,10 @@
-"""Streaming jobs: stock levels, outbox relay, daily sales snapshot, idempotency labels, command log."""
+"""Streaming jobs: stock levels, outbox relay and daily sales snapshot."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from mercato.functions.columns import MONEY, RECOGNIZED_STATUSES, tenant_or_default
 from mercato.sources.sinks import append_batch, replace_partitions
@@ -169,7 +165,7 @@ def run_daily_sales(orders: DataFrame, items: DataFrame, snapshot_path: str, bro
         touched_days = spark.createDataFrame([(d,) for d in days], "order_day date")
         # Only the touched day partitions of the facts table are read.
         current = (
-            spark.read.parquet(facts_path).filter(F.col("order_day").isin(days))
+            spark.read.schema(T.StructType([*ORDER_FACTS.fields, T.StructField("batch_id", T.LongType())])).parquet(facts_path).filter(F.col("order_day").isin(days))
             .groupBy("order_id").agg(F.max_by(F.struct(*[f.name for f in ORDER_FACTS.fields]),
                                               F.col("batch_id").cast("long")).alias("f"))
             .select("f.*")
@@ -204,73 +200,5 @@ def read_daily_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
     """The snapshot's current rows; none while no order counts."""
     return spark.read.schema(
         "snapshot_date date, tenant_id bigint, gross_revenue decimal(19,4), discount_amount decimal(19,4), "
-        "net_revenue decimal(19,4), orders bigint, customers bigint, units bigint").parquet(snapshot_path)
-
-
-# --------------------------------------------------------------------------
-# Idempotency labels with per-key state.
-
-LABEL_SCHEMA = T.StructType([
-    T.StructField("request_seq", T.LongType()),
-    T.StructField("tenant_id", T.LongType()),
-    T.StructField("idempotency_key", T.StringType()),
-    T.StructField("label", T.StringType()),
-])
-KEY_STATE = T.StructType([
-    T.StructField("created_at", T.TimestampType()),
-    T.StructField("expires_at", T.TimestampType()),
-    T.StructField("request_hash", T.BinaryType()),
-])
-
-
-def _label_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Label one key's requests in request order; the first stores (hash, expiry) in state."""
-    tenant, idem_key = key
-    rows = pd.concat(list(batches)).sort_values("request_seq")
-    current = state.get if state.exists else None
-    out = []
-    for r in rows.itertuples(index=False):
-        at = pd.Timestamp(r.event_time)
-        if current is None:
-            label = "NEW"
-            expires = at + pd.Timedelta(hours=r.ttl_hours)
-            current = (at.to_pydatetime(), expires.to_pydatetime(), r.request_hash)
-        elif pd.Timestamp(current[1]) > at:
-            same = current[2] is not None and r.request_hash is not None and bytes(current[2]) == bytes(r.request_hash)
-            label = "REPLAY" if same else "CONFLICT"
-        else:
-            label = "EXPIRED"
-        out.append((int(r.request_seq), int(tenant), idem_key, label))
-    state.update(current)
-    yield pd.DataFrame(out, columns=[f.name for f in LABEL_SCHEMA.fields])
-
-
-def idempotency_labels(commands: DataFrame, ttl_hours: int = 24) -> tuple[DataFrame, DataFrame]:
-    """NEW / REPLAY / CONFLICT / EXPIRED per creation request, keeping hash and expiry per key.
-
-    State keeps every key, so a request is labelled however late it arrives;
-    use the RocksDB state store for long logs.  Requests without a key are
-    always NEW.
-    """
-    creates = commands.filter(F.col("command_type") == "CREATE").dropDuplicates(["request_seq"]).select(
-        "request_seq", F.col("tenant_id").cast("bigint").alias("tenant_id"), "idempotency_key", "request_hash",
-        F.col("requested_at").cast("timestamp").alias("event_time"),
-        F.lit(ttl_hours).alias("ttl_hours"))
-    keyed = creates.filter(F.col("idempotency_key").isNotNull())
-    labelled = keyed.groupBy("tenant_id", "idempotency_key").applyInPandasWithState(
-        _label_group, LABEL_SCHEMA, KEY_STATE, "append", GroupStateTimeout.NoTimeout)
-    unkeyed = creates.filter(F.col("idempotency_key").isNull()).select(
-        "request_seq", "tenant_id", "idempotency_key", F.lit("NEW").alias("label"))
-    return labelled, unkeyed
-
-
-def run_idempotency(commands: DataFrame, out_root: str, checkpoint: str, ttl_hours: int = 24) -> None:
-    labelled, unkeyed = idempotency_labels(commands, ttl_hours)
-    root = out_root.rstrip("/")
-
-    def write(path):
-        return lambda batch, batch_id: append_batch(batch, path, str(batch_id))
-
-    run_available(labelled.writeStream.outputMode("append").foreachBatch(write(f"{root}/keyed")),
-                  f"{checkpoint.rstrip('/')}/keyed")
-    run_available(unkeyed.writeStream.foreachBatch(write(f"{root}/unkeyed")), f"{checkpoint.rstrip('/')}/unkeyed")
+        "net_revenue decimal(19,4), orders bigint, customers bigint, units bigint").parquet(snapshot_path).select(
+        "snapshot_date", "tenant_id", "gross_revenue", "discount_amount", "net_revenue", "orders", "customers", "units")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from decimal import Decimal as D
 
 import pyarrow.compute as pc
@@ -13,7 +14,7 @@ import pytest
 from mercato.operators import lifecycle
 from mercato.plans import reference_sql, streams
 from mercato.sources.tables import Tables
-from mercato.streaming import commands, jobs
+from mercato.streaming import commands, jobs, keys
 from mercato.streaming.sources import read_table_stream
 from tests import fixture as fx
 from tests.compare import assert_same_rows, duck_connection
@@ -23,6 +24,7 @@ CASES = {
     "stream_stock_levels": ["product_id"],
     "stream_outbox_relay": ["event_id"],
     "stream_daily_sales": ["snapshot_date", "tenant_id"],
+    "stream_key_reuse": ["tenant_id", "idempotency_key"],
 }
 
 
@@ -117,6 +119,39 @@ def test_daily_sales_stream_follows_an_order_through_its_states(spark, tmp_path)
     assert revenue == [[], [D("45")], []]
 
 
+def test_daily_sales_stream_starts_with_orders_alone(spark, tmp_path):
+    # A made-up order whose lines arrive after it.
+    live, work = str(tmp_path / "live"), str(tmp_path / "work")
+    fx.orders(spark, fx.ORDERS[:1]).write.parquet(f"{live}/sales_order.parquet")
+    revenue = []
+    for lines in ([], fx.LINES[:2]):
+        fx.items(spark, lines).write.mode("append").parquet(f"{live}/order_item.parquet")
+        jobs.run_daily_sales(read_table_stream(spark, live, "sales_order"), read_table_stream(spark, live, "order_item"),
+                             f"{work}/snapshot", f"{work}/bronze", f"{work}/checkpoint")
+        revenue.append([r.net_revenue for r in jobs.read_daily_snapshot(spark, f"{work}/snapshot").collect()])
+    assert revenue == [[], [D("85")]]
+
+
+def test_expired_keys_leave_the_state_and_stay_known(spark, tmp_path):
+    # Made-up requests: each round brings new keys and uses the first one again, as if two days had passed.
+    live, work = str(tmp_path / "live"), str(tmp_path / "work")
+    start, kept = dt.datetime(2026, 12, 1), []
+    for n in range(4):
+        at = start + dt.timedelta(days=2 * n)
+        rows = [(n * 10 + i, at, "CREATE", 1, f"key-{n}-{i}", b"a") for i in range(5)]
+        rows += [(n * 10 + 8, at, "CREATE", 1, "key-0-0", b"a"), (n * 10 + 9, at, "CREATE", 1, f"key-{n}-1", b"b")]
+        spark.createDataFrame(rows * 2, "request_seq long, requested_at timestamp_ntz, command_type string, tenant_id long, "
+                              "idempotency_key string, request_hash binary").write.mode("append").parquet(f"{live}/order_command.parquet")
+        keys.run_key_labels(read_table_stream(spark, live, "order_command"), None, f"{work}/keys", f"{work}/checkpoint",
+                            kept_for=dt.timedelta(seconds=1))
+        time.sleep(1.5)
+        state = spark.read.format("statestore").option("stateVarName", "first").load(f"{work}/checkpoint")
+        kept.append(state.count())
+    assert max(kept) <= 7
+    got = {tuple(r)[1:5] for r in keys.key_reuse(keys.read_labels(spark, f"{work}/keys")).collect()}
+    assert got == {("key-0-0", 1, 0, 3)} | {(f"key-{n}-1", 0, 1, 0) for n in range(4)}
+
+
 def test_replayed_command_batch_changes_nothing(spark, tmp_path):
     root, state = data_dir("odd"), str(tmp_path / "state")
     batch = Tables(spark, root).order_command
