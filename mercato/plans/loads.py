@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.session import work_path
 from mercato.sources import loaders
+from mercato.sources.all_tables import load_tables
+from mercato.sources.schemas import TABLES
 from mercato.sources.tables import Tables
 
 
@@ -33,3 +35,9 @@ def load_products(spark: SparkSession, root: str, out_root: str | None = None) -
     t = Tables(spark, root)
     kept, quarantined = loaders.load_products(t.product, t.category)
     return _load(spark, "products", kept, quarantined, out_root)
+
+
+def load_all_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Load every raw table but the command log, set rule-breaking rows aside and report the counts."""
+    t = Tables(spark, root)
+    return load_tables({name: t.table(name) for name in TABLES if name != "order_command"}, out_root or work_path(spark, "all-tables"))

@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mercato.operators import analytics, approx, baskets, finance, forecast, orders, retention
+from mercato.operators import activity, analytics, approx, baskets, finance, forecast, orders, retention
+from mercato.session import work_path
+from mercato.sources.sinks import replace_date_range
 from mercato.sources.tables import Tables
 
 AS_OF = dt.datetime(2027, 1, 1)
@@ -176,3 +179,19 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
 def predict_next_quarter_buyers(spark: SparkSession, root: str) -> DataFrame:
     """The chance that each customer buys in the last quarter of 2026, learned from the quarter before."""
     return retention.next_quarter_buyers(Tables(spark, root).sales_order, dt.datetime(2026, 7, 1), dt.datetime(2026, 10, 1), AS_OF)
+
+
+def refresh_customer_summaries(spark: SparkSession, root: str, path: str, first: dt.date, last: dt.date) -> None:
+    """Write the customer summaries of the days from ``first`` to ``last`` anew and leave all other days as they are."""
+    t = Tables(spark, root)
+    orders = t.sales_order.where(F.to_date("order_date").between(F.lit(first), F.lit(last)))
+    replace_date_range(activity.daily_customer_summaries(orders, t.order_item).repartition("snapshot_date"), path, "snapshot_date",
+                       first, last, ("snapshot_date",))
+
+
+def rolling_active_customers(spark: SparkSession, root: str, summaries: str | None = None) -> DataFrame:
+    """Distinct customers per tenant over the last 7, 30, 90 and 365 days, from daily summaries that it stores."""
+    path = summaries or work_path(spark, "customer-summaries")
+    refresh_customer_summaries(spark, root, path, REPORT_FROM, REPORT_TO)
+    stored = spark.read.schema("tenant_id bigint, customers binary, snapshot_date date").parquet(path)
+    return activity.rolling_customers(stored, REPORT_FROM, REPORT_TO)

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.plans.reports import REPORT_FROM, REPORT_TO
 from mercato.session import work_path
 from mercato.sources.tables import Tables
-from mercato.streaming import commands, jobs, keys
+from mercato.streaming import commands, jobs, keys, prices, stock_cover
 from mercato.streaming.sources import read_table_stream
 
 
@@ -56,6 +57,22 @@ def stream_key_reuse(spark: SparkSession, root: str, work: str | None = None) ->
     return keys.key_reuse(keys.read_labels(spark, f"{base}/keys"))
 
 
+def stream_stock_alerts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Days on which a product's stock cover changes its label, kept current from the movement log stream."""
+    base = work or work_path(spark, "stream_stock_alerts")
+    stock_cover.run_stock_alerts(read_table_stream(spark, root, "stock_movement"), Tables(spark, root).product,
+                                 f"{base}/cover", f"{base}/checkpoint", REPORT_FROM, REPORT_TO)
+    return stock_cover.read_stock_alerts(spark, f"{base}/cover")
+
+
+def stream_price_deviations(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Lines sold above or below list price, kept current from the streams of orders, lines and price versions."""
+    base = work or work_path(spark, "stream_price_deviations")
+    prices.run_price_deviations(*[read_table_stream(spark, root, name) for name in ("sales_order", "order_item", "product_price_history")],
+                                f"{base}/prices", f"{base}/checkpoint")
+    return prices.read_price_deviations(spark, f"{base}/prices")
+
+
 def stream_order_commands(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Apply the command log per micro-batch; returns every decision made."""
     base = work or work_path(spark, "stream_order_commands")

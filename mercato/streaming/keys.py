@@ -120,7 +120,7 @@ def read_labels(spark: SparkSession, out_root: str) -> DataFrame:
     path = f"{out_root.rstrip('/')}/labels"
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).dropDuplicates(["request_seq"])
+    return spark.read.schema(schema).parquet(path).drop("batch_id").dropDuplicates(["request_seq"])
 
 
 def key_reuse(labels: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from decimal import Decimal as D
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from mercato.operators import lifecycle
 from mercato.plans import reference_sql, streams
 from mercato.sources.tables import Tables
-from mercato.streaming import commands, jobs, keys
+from mercato.streaming import commands, jobs, keys, prices, retries, stock_cover
 from mercato.streaming.sources import read_table_stream
 from tests import fixture as fx
 from tests.compare import assert_same_rows, duck_connection
@@ -25,6 +26,8 @@ CASES = {
     "stream_outbox_relay": ["event_id"],
     "stream_daily_sales": ["snapshot_date", "tenant_id"],
     "stream_key_reuse": ["tenant_id", "idempotency_key"],
+    "stream_price_deviations": ["order_item_id"],
+    "stream_stock_alerts": ["product_id", "day"],
 }
 
 
@@ -152,6 +155,66 @@ def test_expired_keys_leave_the_state_and_stay_known(spark, tmp_path):
     assert got == {("key-0-0", 1, 0, 3)} | {(f"key-{n}-1", 0, 1, 0) for n in range(4)}
 
 
+@pytest.mark.parametrize("late", ["sales_order", "order_item", "product_price_history"])
+def test_late_rows_change_price_deviations(spark, tmp_path, late):
+    root, live, work = data_dir("odd"), str(tmp_path / "live"), str(tmp_path / "work")
+    names = {"sales_order": "order_id", "order_item": "order_id", "product_price_history": "price_history_id"}
+    for name, column in names.items():
+        _split(root, name, str(tmp_path), column, 10**9 if name == late else 400)
+        _stage(str(tmp_path), name, live, "1")
+    for part in ("1", "2-late"):
+        if part != "1":
+            for name in names:
+                _stage(str(tmp_path), name, live, part)
+        prices.run_price_deviations(*[read_table_stream(spark, live, name) for name in names], f"{work}/prices", f"{work}/checkpoint")
+    assert_same_rows(prices.read_price_deviations(spark, f"{work}/prices"), duck_connection(root).sql(
+        reference_sql("stream_price_deviations")), ["order_item_id"])
+
+
+def test_late_movements_correct_stock_alerts(spark, tmp_path):
+    root, live, work = data_dir("odd"), str(tmp_path / "live"), str(tmp_path / "work")
+    _split(root, "stock_movement", str(tmp_path), "movement_id", 9000)
+    for part in ("1", "2-late"):
+        _stage(str(tmp_path), "stock_movement", live, part)
+        stock_cover.run_stock_alerts(read_table_stream(spark, live, "stock_movement"), Tables(spark, root).product, f"{work}/cover",
+                                     f"{work}/checkpoint", dt.date(2023, 1, 1), dt.date(2026, 12, 31))
+    assert_same_rows(stock_cover.read_stock_alerts(spark, f"{work}/cover"), duck_connection(root).sql(
+        reference_sql("stream_stock_alerts")), ["product_id", "day"])
+
+
+def test_refused_events_are_offered_again_after_a_restart(spark, tmp_path):
+    # Made-up events and a receiver that is down for a day and never takes the event "bad".
+    day = dt.datetime(2026, 12, 1)
+    down_until = day + dt.timedelta(days=1)
+    events = [(f"e{i}", day + dt.timedelta(hours=5 * i), None, i % 4) for i in range(12)]
+    events += [("bad", day, None, 0), ("spent", day, None, 12), ("negative", day, None, -3), ("done", day, day, 1)]
+
+    def deliver(offered):
+        return offered.withColumn("accepted", (F.col("offered_at") >= F.lit(down_until)) & (F.col("event_id") != "bad"))
+
+    expected = {}
+    for name, at, processed, tries in events:
+        tries, offered = max(tries, 0), None
+        while processed is None and tries < 10:
+            offered, tries = at, tries + 1
+            if offered >= down_until and name != "bad":
+                expected[name] = ("DELIVERED", tries, offered)
+                break
+            at = offered + dt.timedelta(minutes=10 * 2 ** (tries - 1))
+        if processed is None:
+            expected.setdefault(name, ("EXHAUSTED", tries, offered))
+
+    live, work = str(tmp_path / "live"), str(tmp_path / "work")
+    schema = "event_id string, occurred_at timestamp_ntz, processed_at timestamp_ntz, retry_count int"
+    for part, clock in ((events[:8] * 2, day + dt.timedelta(hours=12)), (events[4:], None)):
+        spark.createDataFrame(part, schema).withColumns({"tenant_id": F.lit(1), "payload": F.lit("{}")}).write.mode("append").parquet(
+            f"{live}/outbox_event.parquet")
+        retries.run_outbox_retries(read_table_stream(spark, live, "outbox_event"), deliver, f"{work}/out", f"{work}/checkpoint", clock)
+    rows = retries.read_retry_outcomes(spark, f"{work}/out").collect()
+    assert {r.event_id: tuple(r)[1:] for r in rows} == expected and len(rows) == len(expected)
+    assert spark.read.parquet(f"{work}/out/waiting/batch_id=0").count() > 0
+
+
 def test_replayed_command_batch_changes_nothing(spark, tmp_path):
     root, state = data_dir("odd"), str(tmp_path / "state")
     batch = Tables(spark, root).order_command
