@@ -17,6 +17,8 @@ from mercato.llm.text import words
 from mercato.session import checkpoint_root
 
 WORD_BUCKETS = 4096
+# Rates are written to the checkpoint folder after so many steps, so that their expression stays short.
+STEPS_AT_ONCE = 6
 
 
 def _bucket(word: Column) -> Column:
@@ -81,7 +83,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     checkpoint_root(docs.sparkSession)
     domains = sorted(targets)
     numbers = range(len(domains))
-    found = domain_memberships(docs, labelled, domains).checkpoint()
+    found = domain_memberships(docs, labelled, domains).withColumn("rate", F.lit(1.0)).checkpoint()
 
     def expected(rate: Column) -> list[float]:
         sums = [F.sum(F.col("tokens") * rate * F.col(f"p{i}")) for i in numbers]
@@ -92,12 +94,14 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     size = max(have * whole / targets[d] for have, d in zip(present, domains))
     wanted = [size * targets[d] / whole for d in domains]
     # Memberships sum to 1, so dividing by a domain's own tokens makes a step of length 1 safe.
-    rate, now = F.lit(1.0), present
-    for _ in range(steps):
+    rate, now = F.col("rate"), present
+    for step in range(1, steps + 1):
         off = [(have - want) / base if base else 0.0 for have, want, base in zip(now, wanted, present)]
         if max(abs(have - want) / want if want and base else 0.0 for have, want, base in zip(now, wanted, present)) <= tolerance:
             break
         rate = F.greatest(F.lit(float(least_rate)), rate - sum((F.col(f"p{i}") * off[i] for i in numbers), F.lit(0.0)))
+        if step % STEPS_AT_ONCE == 0:
+            found, rate = found.withColumn("rate", rate).checkpoint(), F.col("rate")
         now = expected(rate)
     chance = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     return (found.select("doc_id", "tokens", *[F.col(f"p{i}").alias(f"in_{d}") for i, d in enumerate(domains)], rate.alias("rate"))
