@@ -50,8 +50,9 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Each document has ``mix_copies`` rows, numbered from 1 in ``mix_copy``, and
     ``mix_rate``, the rate that the copies follow.  Every document stays once
-    at least.
+    at least.  Columns of these names from an earlier mix are replaced.
     """
+    docs = docs.drop("mix_rate", "mix_copies", "mix_copy")
     rates = mixing_rates(docs, labelled_languages(spark, sf_dir), LANGUAGE_TARGETS, least_rate=1.0).alias("mix")
     return (docs.alias("d").join(rates, F.col("d.doc_id").eqNullSafe(F.col("mix.doc_id")))
             .select("d.*", F.col("mix.rate").alias("mix_rate"), F.col("mix.copies").alias("mix_copies"))
