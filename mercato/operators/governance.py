@@ -158,40 +158,34 @@ def list_price_at(lines: DataFrame, history: DataFrame, time_column: str = "orde
 
     This is a range join.  Each version is spread over the calendar months
     it covers (open versions up to the month of the latest line, a one-row
-    aggregate), and lines join versions on (product_id, month) with the exact
-    time test as a join condition.  A line therefore meets only the versions
-    of its own product that overlap its month, so a best-selling product with
-    a long price history does not multiply into every one of its lines.
-    Versions that end before they start never match and are dropped first.
+    aggregate), and the versions of a product that overlap a month are kept as
+    one row.  A line therefore meets one row, in which it looks for the version
+    of its exact time, so a long price history does not multiply the lines of a
+    best-selling product.  Spread over months, even a small history is large,
+    so it is shuffled rather than broadcast.  Versions that end before they
+    start never match and are dropped first.
     """
     t = F.col(time_column)
     # The month of the latest line bounds open versions (one value reaches the driver).
     latest = lines.agg(F.max(F.to_date(t))).first()[0]
     last_month = F.lit(latest.replace(day=1) if latest else None).cast("date")
+    first, end = F.trunc(F.to_date("valid_from"), "MM"), F.least(F.trunc(F.to_date("valid_to"), "MM"), last_month)
     versions = (
         history.dropDuplicates()
         .filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-        .withColumn("_last_month", last_month)
-        .select(
-            F.col("product_id").alias("_pid"), F.col("price").alias("_price"), F.col("valid_from").alias("_from"),
-            F.col("valid_to").alias("_to"), F.col("price_history_id").alias("_hid"),
-            F.trunc(F.to_date("valid_from"), "MM").alias("_first"),
-            F.least(F.trunc(F.to_date(F.coalesce(F.col("valid_to"), F.col("valid_from"))), "MM"),
-                    F.col("_last_month")).alias("_upto"),
-            F.col("valid_to").isNull().alias("_open"), "_last_month")
-        .withColumn("_end", F.when(F.col("_open"), F.col("_last_month")).otherwise(F.col("_upto")))
-        .filter(F.col("_first") <= F.col("_end"))
-        .withColumn("_month", F.explode(F.sequence("_first", "_end", F.expr("INTERVAL 1 MONTH"))))
-        .drop("_first", "_upto", "_open", "_last_month", "_end")
+        .filter(first <= end)
+        .select(F.col("product_id").alias("_pid"), F.explode(F.sequence(first, end, F.expr("INTERVAL 1 MONTH"))).alias("_vmonth"),
+                F.struct("valid_from", "price_history_id", "price", "valid_to").alias("_version"))
+        .groupBy("_pid", "_vmonth").agg(F.collect_list("_version").alias("_versions"))
     )
+    valid = F.filter("_versions", lambda v: (v["valid_from"] <= t) & (v["valid_to"].isNull() | (t < v["valid_to"])))
     keyed = lines.withColumn("_month", F.trunc(F.to_date(t), "MM"))
-    cond = ((F.col("product_id") == F.col("_pid")) & (F.col("_month") == F.col("_vmonth"))
-            & (F.col("_from") <= t) & (F.col("_to").isNull() | (t < F.col("_to"))))
-    keys = lines.columns
+    same_month = (F.col("product_id") == F.col("_pid")) & (F.col("_month") == F.col("_vmonth"))
+    # The month stays a key when repeated lines are removed, so that the join's partitions serve for that, too.
     return (
-        keyed.join(versions.withColumnRenamed("_month", "_vmonth"), cond, "left")
-        .groupBy(*keys)
-        .agg(F.max_by(F.col("_price"), F.struct(F.col("_from"), F.col("_hid"))).alias("list_price"))
+        keyed.join(versions.hint("merge"), same_month, "left")
+        .select(*lines.columns, "_month", F.array_max(valid)["price"].alias("list_price"))
+        .distinct().drop("_month")
     )
 
 

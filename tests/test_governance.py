@@ -7,8 +7,9 @@ import decimal
 
 import pytest
 
-from mercato.operators import governance
+from mercato.operators import governance, upkeep
 from mercato.plans import governance as jobs
+from mercato.sources.tables import Tables
 from tests.conftest import data_dir
 
 
@@ -53,3 +54,16 @@ def test_price_change_closes_open_versions_and_time_at_change_gets_new_price(spa
                                   "order_item_id bigint, product_id bigint, order_date timestamp_ntz")
     prices = {r.order_item_id: r.list_price for r in governance.list_price_at(lines, new_history).collect()}
     assert prices == {100: decimal.Decimal("6.0000"), 101: decimal.Decimal("5.0000")}
+
+
+PRICED = {
+    "month_end_stock_value": lambda t: upkeep.month_end_stock_value(
+        t.product, t.stock_movement, t.product_price_history, dt.date(2026, 1, 1), dt.date(2026, 12, 1)),
+}
+
+
+@pytest.mark.parametrize("name", PRICED)
+def test_price_versions_are_shuffled_rather_than_broadcast(spark, small_root, name):
+    plan = PRICED[name](Tables(spark, small_root))._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "_pid" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
