@@ -59,6 +59,7 @@ def test_price_change_closes_open_versions_and_time_at_change_gets_new_price(spa
 PRICED = {
     "month_end_stock_value": lambda t: upkeep.month_end_stock_value(
         t.product, t.stock_movement, t.product_price_history, dt.date(2026, 1, 1), dt.date(2026, 12, 1)),
+    "price_as_of": lambda t: governance.price_as_of(t.product_price_history, t.order_item, t.sales_order),
 }
 
 
