@@ -7,7 +7,7 @@ import decimal
 
 import pytest
 
-from mercato.operators import governance, upkeep
+from mercato.operators import finance, governance, upkeep
 from mercato.plans import governance as jobs
 from mercato.sources.tables import Tables
 from tests.conftest import data_dir
@@ -60,6 +60,7 @@ PRICED = {
     "month_end_stock_value": lambda t: upkeep.month_end_stock_value(
         t.product, t.stock_movement, t.product_price_history, dt.date(2026, 1, 1), dt.date(2026, 12, 1)),
     "price_as_of": lambda t: governance.price_as_of(t.product_price_history, t.order_item, t.sales_order),
+    "price_realization": lambda t: finance.price_realization(t.sales_order, t.order_item, t.product_price_history),
 }
 
 
