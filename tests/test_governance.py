@@ -10,6 +10,7 @@ import pytest
 from mercato.operators import finance, governance, upkeep
 from mercato.plans import governance as jobs
 from mercato.sources.tables import Tables
+from mercato.streaming.prices import price_deviations
 from tests.conftest import data_dir
 
 
@@ -61,6 +62,7 @@ PRICED = {
         t.product, t.stock_movement, t.product_price_history, dt.date(2026, 1, 1), dt.date(2026, 12, 1)),
     "price_as_of": lambda t: governance.price_as_of(t.product_price_history, t.order_item, t.sales_order),
     "price_realization": lambda t: finance.price_realization(t.sales_order, t.order_item, t.product_price_history),
+    "price_deviations": lambda t: price_deviations(t.order_item, t.sales_order, t.product_price_history),
 }
 
 
