@@ -33,25 +33,30 @@ def differing_parts(first: DataFrame, second: DataFrame, key: str, parts: int =
                                     F.max(F.struct("rows", "hash")).alias("high")).where("copies = 1 or low != high").select("part")
 
 
-def agreement(first: DataFrame, second: DataFrame, key: str, parts: int = PARTS) -> DataFrame:
-    """One row that tells whether two copies agree, without comparing their rows: ``agrees``, ``differing_parts``."""
+def agreement(first: DataFrame, second: DataFrame, key: str, parts: int = PARTS, unequal: DataFrame | None = None) -> DataFrame:
+    """One row that tells whether two copies agree, without comparing their rows: ``agrees``, ``differing_parts``.
+
+    ``unequal`` are their differing parts, if known already.
+    """
     count = F.count(F.lit(1))
-    return differing_parts(first, second, key, parts).agg((count == 0).alias("agrees"), count.alias("differing_parts"))
+    return (unequal or differing_parts(first, second, key, parts)).agg((count == 0).alias("agrees"), count.alias("differing_parts"))
 
 
-def table_differences(first: DataFrame, second: DataFrame, key: str, parts: int = PARTS) -> DataFrame:
+def table_differences(first: DataFrame, second: DataFrame, key: str, parts: int = PARTS, unequal: DataFrame | None = None) -> DataFrame:
     """Every lost, added or changed row: ``row_key``, ``change``, ``column_name`` (for each changed column).
 
     LOST rows are only in the first copy, ADDED ones only in the second.
     Values are compared exactly, and two nulls are equal.  The order of rows
     and repeated rows make no difference.  Both copies have the same columns.
+    ``unequal`` are their differing parts, if known already.
     """
     # At most one row for each part, so it is small whatever the tables hold.
-    unequal = differing_parts(first, second, key, parts).checkpoint()
+    unequal = unequal or differing_parts(first, second, key, parts).checkpoint()
 
     def rows(table: DataFrame, name: str) -> DataFrame:
         near = table.withColumn("_part", _part(key, parts)).join(F.broadcast(unequal), F.col("_part") == F.col("part"), "left_semi")
-        return near.drop("_part").distinct().select(F.col(key).alias(f"{name}_key"), F.struct(*table.columns).alias(name))
+        # Dealt by key first, so that removing repeated rows and joining the copies use the same shuffle.
+        return near.drop("_part").repartition(key).distinct().select(F.col(key).alias(f"{name}_key"), F.struct(*table.columns).alias(name))
 
     joined = rows(first, "old").join(rows(second, "new"), F.col("old_key") == F.col("new_key"), "full_outer")
     changed = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c))

@@ -26,3 +26,12 @@ def test_nulls_in_different_columns_differ(spark):
     schema = "id long, a string, b string"
     first, second = spark.createDataFrame([(1, "x", None)], schema), spark.createDataFrame([(1, None, "x")], schema)
     assert table_differences(first, second, "id").count() == 2
+
+
+def test_rows_of_each_copy_are_shuffled_once(spark):
+    first, second = spark.createDataFrame([(1, "x", 1)], SCHEMA), spark.createDataFrame([(1, "y", 1)], SCHEMA)
+    unequal = differing_parts(first, second, "id").checkpoint()
+    differences = table_differences(first, second, "id", unequal=unequal)
+    assert differences._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert [tuple(r) for r in differences.collect()] == [("1", "CHANGED", "name")]
+    assert not agreement(first, second, "id", unequal=unequal).first().agrees
