@@ -214,6 +214,16 @@ def test_every_copy_in_a_document_is_found(spark):
     assert sorted((r.doc_id, r.source_id, r.start_word, r.end_word) for r in found) == [(3, 1, 0, 60), (3, 1, 150, 210)]
 
 
+@pytest.mark.parametrize("period", [1, 2, 4])
+def test_a_text_that_repeats_few_words_has_few_passages(spark, period):
+    rng = random.Random(11)
+    run = prose(rng, period) * 600
+    rows = [(1, " ".join(prose(rng, 30) + run[:126])), (2, " ".join(prose(rng, 40) + run[:600] + prose(rng, 20)))]
+    found = repeated_passages(docs_of(spark, rows)).collect()
+    assert len(found) <= 2 * 600 // 50 and {(r.doc_id, r.source_id) for r in found} == {(2, 1)}
+    assert {n for r in found for n in range(r.start_word, r.end_word)} == set(range(40, 640))
+
+
 def test_chains_rise_on_both_sides():
     assert chains([1, 5, 9, 12], [10, 14, 3, 21]) == [[0, 1, 3], [2]]
     assert chains([1, 900], [1, 900]) == [[0], [1]]
